@@ -14,7 +14,7 @@ file's earlier blocks, so no task ever holds more than one block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Byte span of one numbering block of a lines table.  Each block is ranked by
@@ -34,7 +34,7 @@ def with_line_blocks(lines: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFr
     )
 
 
-def _strip_root(root: str) -> str:
+def folder_path(root: str) -> str:
     """The path part of a folder URI, without scheme, authority or trailing slash."""
     path = root
     if "://" in path:
@@ -58,23 +58,26 @@ def read_text_lines(
     that split, so (``_block``, ``_pos``) is the file's line order.  Hidden
     files (names starting with '.' or '_') are skipped, as Spark always does.
     """
-    base = _strip_root(root if root is not None else path) + "/"
     reader = spark.read.option("recursiveFileLookup", "true")
     if file_glob is not None:
         reader = reader.option("pathGlobFilter", file_glob)
     raw = reader.text(path)
-    file_path = F.col("_metadata.file_path")
-    at = F.instr(file_path, base)
-    source = F.when(at > 0, F.expr("substring(_metadata.file_path, instr(_metadata.file_path, '%s') + %d)" % (
-        base.replace("'", "\\'"), len(base)))).otherwise(file_path)
     return raw.select(
-        source.alias("source"),
+        relative_source(F.col("_metadata.file_path"), root if root is not None else path).alias("source"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value"),
     )
 
 
+def relative_source(file_path: Column, root: str) -> Column:
+    """A file's path relative to the folder ``root``; the full path when the
+    file is not under it."""
+    base = folder_path(root) + "/"
+    at = F.instr(file_path, base)
+    return F.when(at > 0, F.substring(file_path, at + F.lit(len(base)), F.lit(1 << 30))).otherwise(file_path)
+
+
 def number_lines(lines: DataFrame) -> DataFrame:
     """Adds ``line_no``: the 1-based position of each line in its file.
 
