@@ -337,7 +337,7 @@ def run_watermarked_hourly_sales(spark: SparkSession, feed_path: str, out_path:
 
 # Gap above which a register's next sale starts a new busy period; a gap of
 # exactly thirty minutes stays in the same period.
-SESSION_GAP = "30 minutes 1 microsecond"
+SESSION_GAP = "30 minutes"
 
 SESSION_SCHEMA = T.StructType(
     [
