@@ -32,17 +32,23 @@ BATCHES = [
 ]
 
 
+_DELIVERED = [0]
+
+
 def deliver(spark, folder, batches):
+    """Writes one file per batch with strictly increasing modification times,
+    so the stream takes them in delivery order."""
     os.makedirs(folder, exist_ok=True)
-    base = time.time() - 1000
     for i, rows in enumerate(batches):
+        _DELIVERED[0] += 1
+        base = time.time() - 100_000 + _DELIVERED[0] * 10
         df = spark.createDataFrame(rows, REGISTER_FEED_SCHEMA)
         tmp = os.path.join(folder + "_stage", str(i))
         df.coalesce(1).write.mode("overwrite").parquet(tmp)
         part = [p for p in os.listdir(tmp) if p.startswith("part-")][0]
-        target = os.path.join(folder, f"feed-{base:.0f}-{i:03d}.parquet")
+        target = os.path.join(folder, f"feed-{_DELIVERED[0]:04d}.parquet")
         os.replace(os.path.join(tmp, part), target)
-        os.utime(target, (base + i, base + i))
+        os.utime(target, (base, base))
 
 
 @pytest.fixture()

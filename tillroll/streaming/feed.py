@@ -43,7 +43,11 @@ REDELIVERY_HORIZON = "1 day"
 # Landed messages: the feed's columns plus the sale date and the batch that landed them.
 LANDED_SCHEMA = T.StructType(
     list(REGISTER_FEED_SCHEMA.fields)
-    + [T.StructField("sale_date", T.DateType()), T.StructField("batch_id", T.LongType())]
+    + [
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("sale_month", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
 )
 
 
@@ -77,23 +81,30 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
     (persisted; the caller unpersists when done).
 
     A message already landed by an earlier batch is dropped.  Landed rows are
-    partitioned by sale date and batch, and the lookup of earlier messages
-    reads only the sale dates this batch holds (a redelivery has the sale
-    time of its original).  The dates are collected; one batch spans a
-    handful of days.
+    partitioned by sale month and batch and sorted by sale date inside each
+    file, so the lookup of earlier messages reads only the months this batch
+    holds and skips row groups of other days (a redelivery has the sale time
+    of its original).  The batch's sale dates are collected; one batch spans
+    a handful of days.
     """
     spark = batch.sparkSession
-    firsts = first_arrivals(batch).withColumn("sale_date", F.to_date("sold_at")).withColumn(
-        "batch_id", F.lit(batch_id).cast("long")
-    ).persist()
-    dates = [r[0] for r in firsts.select("sale_date").distinct().collect()]
+    firsts = (
+        first_arrivals(batch)
+        .withColumn("sale_date", F.to_date("sold_at"))
+        .withColumn("sale_month", F.date_format("sold_at", "yyyy-MM"))
+        .withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .persist()
+    )
+    days = firsts.select("sale_date", "sale_month").distinct().collect()
+    dates, months = sorted({r[0] for r in days}), sorted({r[1] for r in days})
     earlier = (
         read_or_empty(spark, table_path, LANDED_SCHEMA)
-        .where(F.col("sale_date").isin(dates) & (F.col("batch_id") < batch_id))
+        .where(F.col("sale_month").isin(months) & F.col("sale_date").isin(dates) & (F.col("batch_id") < batch_id))
         .select("sale_date", "msg_id")
     )
     new = firsts.join(earlier, ["sale_date", "msg_id"], "left_anti").persist()
-    write_batch_partition(new, table_path, ["sale_date", "batch_id"])
+    ordered = new.repartition("sale_month").sortWithinPartitions("sale_date", "msg_id")
+    write_batch_partition(ordered, table_path, ["sale_month", "batch_id"])
     firsts.unpersist()
     return new
 
@@ -182,7 +193,7 @@ ITEM_TOTALS_SCHEMA = T.StructType(
 )
 
 
-def item_running_totals(feed: DataFrame, buckets: int = 64) -> DataFrame:
+def item_running_totals(feed: DataFrame, buckets: int = 16) -> DataFrame:
     """Streaming running totals per barcode (update mode rows)."""
     totals = deduplicated(feed).groupBy("jan_code").agg(
         F.count(F.lit(1)).alias("messages"),
@@ -208,7 +219,7 @@ HOURLY_SCHEMA = T.StructType(
         T.StructField("messages", T.LongType()),
         T.StructField("units", T.LongType()),
         T.StructField("revenue", T.LongType()),
-        T.StructField("window_date", T.DateType()),
+        T.StructField("window_month", T.StringType()),
     ]
 )
 
@@ -228,7 +239,7 @@ def hourly_category_sales(feed: DataFrame) -> DataFrame:
         "messages",
         "units",
         "revenue",
-        F.to_date(F.col("w.start")).alias("window_date"),
+        F.date_format(F.col("w.start"), "yyyy-MM").alias("window_month"),
     )
 
 
@@ -236,8 +247,8 @@ def run_hourly_category_sales(spark: SparkSession, feed_path: str, table_path: s
                               max_files_per_trigger: int | None = None) -> DataFrame:
     feed = read_feed(spark, feed_path, max_files_per_trigger)
     _run_upserts(hourly_category_sales(feed), table_path, checkpoint_path, ["category_name", "window_start"],
-                 "window_date", HOURLY_SCHEMA)
-    return read_or_empty(spark, table_path, HOURLY_SCHEMA).drop("window_date")
+                 "window_month", HOURLY_SCHEMA)
+    return read_or_empty(spark, table_path, HOURLY_SCHEMA).drop("window_month")
 
 
 RECEIPT_SCHEMA = T.StructType(
@@ -254,7 +265,7 @@ RECEIPT_SCHEMA = T.StructType(
 )
 
 
-def receipt_totals(feed: DataFrame, buckets: int = 64) -> DataFrame:
+def receipt_totals(feed: DataFrame, buckets: int = 16) -> DataFrame:
     """Receipts assembled from their messages (update mode rows)."""
     totals = deduplicated(feed).groupBy("receipt_id").agg(
         F.min("register_id").alias("register_id"),
@@ -281,27 +292,31 @@ DAILY_ITEM_SCHEMA = T.StructType(
         T.StructField("units", T.LongType()),
         T.StructField("revenue", T.LongType()),
         T.StructField("messages", T.LongType()),
+        T.StructField("sale_month", T.StringType()),
     ]
 )
 
 
 def daily_item_totals(feed: DataFrame) -> DataFrame:
     """Units, revenue and messages per sale date and barcode (update mode rows)."""
-    return deduplicated(feed).groupBy(F.to_date("sold_at").alias("sale_date"), "jan_code").agg(
+    daily = deduplicated(feed).groupBy(F.to_date("sold_at").alias("sale_date"), "jan_code").agg(
         F.sum(F.col("item_count").cast("long")).alias("units"),
         F.sum(F.col("total_price").cast("long")).alias("revenue"),
         F.count(F.lit(1)).alias("messages"),
     )
+    return daily.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
 
 
 def run_daily_item_upsert(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps the daily table current by merging each batch's changed rows by
-    (sale_date, jan_code); a replayed batch merges the same totals again."""
+    """Keeps the daily table (partitioned by sale month) current by merging
+    each batch's changed rows by (sale_date, jan_code); a replayed batch
+    merges the same totals again."""
     feed = read_feed(spark, feed_path, max_files_per_trigger)
-    _run_upserts(daily_item_totals(feed), table_path, checkpoint_path, ["sale_date", "jan_code"], "sale_date",
+    _run_upserts(daily_item_totals(feed), table_path, checkpoint_path, ["sale_date", "jan_code"], "sale_month",
                  DAILY_ITEM_SCHEMA)
-    return read_or_empty(spark, table_path, DAILY_ITEM_SCHEMA).select(*DAILY_ITEM_SCHEMA.fieldNames())
+    return read_or_empty(spark, table_path, DAILY_ITEM_SCHEMA).select("sale_date", "jan_code", "units", "revenue",
+                                                                       "messages")
 
 
 # Watermarked windows, sessions and enrichment ---------------------------------
