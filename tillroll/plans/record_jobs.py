@@ -226,3 +226,7 @@ def category_mismatch_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return master.product_history(_products(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.segment_profiles(learning.basket_segments(_records(spark, tables_dir)))
