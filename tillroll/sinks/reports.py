@@ -108,6 +108,8 @@ def write_report(
         return
     wanted = {tuple(s) for s in requested}
     computed = {tuple(r) for r in report.select(*layout.slices).distinct().collect()}
+    if not wanted - computed:
+        return
     on_disk = {
         tuple("" if v is None else v for v in r)
         for r in spark.read.schema(_slice_schema(layout)).text(path).select(*layout.slices).distinct().collect()
