@@ -212,3 +212,37 @@ def test_report_plan_reads_input_once(spark, cleaned_golden):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert text.count("FileScan") == 1
     assert "PythonUDF" not in text and "EvalPython" not in text
+
+
+def test_typed_table_reports_match_line_reports(spark, mid_dir, tmp_path):
+    from tillroll.operators.reports import report_rows, sales_report, table_sales_report
+    from tillroll.plans.line_jobs import numbered_lines
+    from tillroll.sources.pos import parse_pos, read_table
+
+    lines = read_table(spark, mid_dir, "pos_lines")
+    numbered = numbered_lines(lines)
+    typed = parse_pos(numbered)
+    for report, dims in [("item", ()), ("hour", ("hour",)), ("age_sex", ("buyer_age", "buyer_sex"))]:
+        from_lines = report_rows(sales_report(numbered, report), dims)
+        from_table = report_rows(table_sales_report(typed, report), dims)
+        assert sorted(map(tuple, from_lines.collect())) == sorted(map(tuple, from_table.collect()))
+
+
+def test_typed_report_filters_reach_the_scan(spark, mid_dir):
+    from tillroll.operators.reports import table_sales_report
+    from tillroll.sources.pos import read_table
+
+    plan = table_sales_report(read_table(spark, mid_dir, "pos_records"), "age")._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    assert "In(category_name" in text and "In(buyer_age" in text
+
+
+def test_strict_parse_fails_on_short_lines(spark):
+    from pyspark.errors import PySparkException
+
+    from tillroll.sources.pos import parse_pos
+
+    df = spark.createDataFrame([("f", 1, "a,b")], "source string, line_no long, value string")
+    with pytest.raises(PySparkException):
+        parse_pos(df, strict=True).collect()
+    assert parse_pos(df).count() == 0

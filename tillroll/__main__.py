@@ -1,6 +1,7 @@
 """Command line for the batch and streaming jobs.
 
     python -m tillroll report --input FILES --output DIR [--kind hour] [--quarantine DIR]
+    python -m tillroll report --table POS_TABLE --output DIR [--kind age]
     python -m tillroll clean  --lines LINES.parquet --output DIR --rejects DIR
     python -m tillroll ingest --lines LINES.parquet --table DIR --rejects DIR
     python -m tillroll files  --input FILES --table DIR --rejects DIR --checkpoint DIR
@@ -59,8 +60,10 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll")
     sub = parser.add_subparsers(dest="command", required=True)
 
-    p = sub.add_parser("report", help="sales report from register files")
-    p.add_argument("--input", required=True)
+    p = sub.add_parser("report", help="sales report from register files or the typed table")
+    source = p.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder or glob of register files")
+    source.add_argument("--table", help="typed Parquet table written by ingest")
     p.add_argument("--output", required=True)
     p.add_argument("--kind", default="item", choices=["item", "hour", "month", "age", "sex", "age_sex", "all"])
     p.add_argument("--categories", help="comma-separated; default: the seven default categories")
@@ -111,7 +114,9 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "report":
         categories = None if args.all_categories else (
             args.categories.split(",") if args.categories else DEFAULT_CATEGORIES)
-        if args.kind == "all":
+        if args.table:
+            report_jobs.run_table_sales_report(spark, args.table, args.output, args.kind, categories, args.quarantine)
+        elif args.kind == "all":
             report_jobs.run_all_sales_reports(spark, args.input, args.output, categories, args.quarantine)
         else:
             report_jobs.run_sales_report(spark, args.input, args.output, args.kind, categories, args.quarantine,

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import field, line_fields, n_fields, strict_int
-from tillroll.schema import AGE_BANDS, DEFAULT_CATEGORIES, N_FIELDS, SEX_CODES, field_index
+from tillroll.schema import AGE_BANDS, DEFAULT_CATEGORIES, N_FIELDS, POS_COLUMNS, SEX_CODES, field_index
 
 # Extra grouping columns of each report, besides category_name and item_name.
 REPORT_DIMS: dict[str, tuple[str, ...]] = {
@@ -182,3 +182,67 @@ def all_report_rows(aggregated: DataFrame) -> DataFrame:
     return aggregated.where(F.col("_q_value").isNull()).select(
         "report", "category_name", "item_name", "bucket", "total_count", "total_price"
     )
+
+
+# Reports over the typed table ------------------------------------------------
+#
+# Once lines are ingested into the typed table, reports can run from Parquet:
+# the category and code filters reach the scan and only the report's columns
+# are read.  Invalid measures are already NULL there; rows with a NULL count
+# or amount among the selected ones are quarantined exactly as bad lines are.
+
+
+def filter_category(pos: DataFrame, categories: Sequence[str] = DEFAULT_CATEGORIES) -> DataFrame:
+    """Rows whose category byte-equals one of ``categories``."""
+    return pos.where(F.col("category_name").isin(*categories))
+
+
+def filter_category_age(pos: DataFrame, categories: Sequence[str] = DEFAULT_CATEGORIES,
+                        ages: Sequence[str] = LISTED_CODES["buyer_age"]) -> DataFrame:
+    """Rows in ``categories`` whose buyer age code is one of ``ages``."""
+    return filter_category(pos, categories).where(F.col("buyer_age").isin(*ages))
+
+
+def filter_category_sex(pos: DataFrame, categories: Sequence[str] = DEFAULT_CATEGORIES,
+                        sexes: Sequence[str] = LISTED_CODES["buyer_sex"]) -> DataFrame:
+    """Rows in ``categories`` whose buyer sex code is one of ``sexes``."""
+    return filter_category(pos, categories).where(F.col("buyer_sex").isin(*sexes))
+
+
+def project_sales(pos: DataFrame, dims: Sequence[str] = ()) -> DataFrame:
+    """Item name, optional time or code columns and the two measures."""
+    return pos.select("category_name", "item_name", *dims, "item_count", "total_price")
+
+
+def table_sales_lines(
+    pos: DataFrame,
+    categories: Sequence[str] | None = DEFAULT_CATEGORIES,
+    codes: dict[str, Sequence[str]] | None = None,
+) -> DataFrame:
+    """Selected rows of the typed table in the shape :func:`sales_lines` gives.
+
+    The quarantine key is the row's file and line number when the table has
+    them, and its fields rejoined by commas as its text.
+    """
+    selected = pos if categories is None else filter_category(pos, categories)
+    for column, values in (codes or {}).items():
+        selected = selected.where(F.col(column).isin(*values))
+    source = F.col("source") if "source" in pos.columns else F.lit(None).cast("string")
+    if "line_no" in pos.columns:
+        source = F.concat_ws(":", source, F.col("line_no").cast("string"))
+    text = F.concat_ws(",", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in POS_COLUMNS])
+    out = selected.select(
+        F.coalesce(source, F.lit("")).alias("source"), text.alias("value"), *_TEXT_FIELDS, "item_count", "total_price"
+    )
+    return out.withColumn("_valid", F.col("item_count").isNotNull() & F.col("total_price").isNotNull())
+
+
+def table_sales_report(
+    pos: DataFrame,
+    report: str = "item",
+    categories: Sequence[str] | None = DEFAULT_CATEGORIES,
+) -> DataFrame:
+    """:func:`sales_report` over the typed table instead of raw lines."""
+    dims = REPORT_DIMS[report]
+    codes = {d: LISTED_CODES[d] for d in dims if d in LISTED_CODES}
+    return aggregate_report(table_sales_lines(pos, categories, codes), dims)

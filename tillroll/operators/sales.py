@@ -305,3 +305,16 @@ def peak_hour_per_item(records: DataFrame) -> DataFrame:
     best = Window.partitionBy("item_name").orderBy(F.col("units").desc_nulls_last(), F.col("hour_value"))
     first = hourly.withColumn("_rank", F.row_number().over(best)).where(F.col("_rank") == 1)
     return first.select("item_name", F.col("hour_value").alias("peak_hour"), "units")
+
+
+def buyer_profile_by_category(records: DataFrame) -> DataFrame:
+    """Who buys each category: lines, units and revenue per category, buyer
+    age band and sex (listed codes only), with the pair's share of the
+    category's revenue from listed buyers."""
+    listed = records.where(F.col("buyer_age").isin(*AGE_BANDS) & F.col("buyer_sex").isin(*SEX_CODES))
+    grouped = listed.groupBy("category_name", "buyer_age", "buyer_sex").agg(
+        _lines(), _sum("item_count", "units"), _sum("total_price", "revenue")
+    )
+    category = Window.partitionBy("category_name")
+    with_total = grouped.withColumn("category_revenue", F.sum("revenue").over(category))
+    return with_total.withColumn("share", _share("revenue", "category_revenue")).drop("category_revenue")

@@ -230,3 +230,7 @@ def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learning.segment_profiles(learning.basket_segments(_records(spark, tables_dir)))
+
+
+def buyer_profile_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.buyer_profile_by_category(_records(spark, tables_dir))

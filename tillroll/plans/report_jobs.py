@@ -24,6 +24,7 @@ from tillroll.operators.reports import (
     report_rows,
     sales_lines,
     sales_report,
+    table_sales_report,
 )
 from tillroll.schema import DEFAULT_CATEGORIES
 from tillroll.sinks.reports import REPORT_LAYOUTS, read_report, slices_for, write_report
@@ -74,6 +75,23 @@ def run_sales_report(
     return read_sales_report(spark, output_path, report)
 
 
+def run_table_sales_report(
+    spark: SparkSession,
+    table_path: str,
+    output_path: str,
+    report: str = "item",
+    categories: Sequence[str] | None = DEFAULT_CATEGORIES,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Runs one report from the typed Parquet table written by the ingest
+    job; filters reach the scan, so only the selected categories are read."""
+    aggregated = table_sales_report(spark.read.parquet(table_path), report, categories).checkpoint()
+    write_report(report_rows(aggregated, REPORT_DIMS[report]), output_path, REPORT_LAYOUTS[report],
+                 _requested(report, categories))
+    _write_quarantine(aggregated, quarantine_path)
+    return read_sales_report(spark, output_path, report)
+
+
 def run_all_sales_reports(
     spark: SparkSession,
     input_path: str,

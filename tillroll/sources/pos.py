@@ -28,13 +28,18 @@ def pos_columns(fields: str = "_fields") -> list:
     return cols
 
 
-def parse_pos(numbered: DataFrame) -> DataFrame:
+def parse_pos(numbered: DataFrame, strict: bool = False) -> DataFrame:
     """Typed 20-column table from numbered lines with at least 20 fields.
 
     Fields past the 20th are ignored and text fields are kept as they are
-    ('' stays '').  Keeps ``source`` and ``line_no``.
+    ('' stays '').  Keeps ``source`` and ``line_no``.  Short lines are
+    dropped, or with ``strict`` the job fails on the first one it meets.
     """
     parsed = with_fields(numbered)
+    if strict:
+        short = F.format_string("line %s of %s has %s fields", F.col("line_no"), F.col("source"), F.col("n_fields"))
+        parsed = parsed.withColumn("_check", F.when(F.col("n_fields") < N_FIELDS, F.raise_error(short)))
+        parsed = parsed.where(F.col("_check").isNull())
     return parsed.where(F.col("n_fields") >= N_FIELDS).select("source", "line_no", *pos_columns())
 
 
