@@ -114,3 +114,11 @@ def test_misfiled_lines(spark):
     df = lines_df(spark, {"pos/s1/201402.csv": [FULL, FULL.replace("2014,01", "2014,02"), FULL.replace(",01,05", ",x,05")]})
     got = [tuple(r) for r in cleaning.misfiled_lines(number_lines(with_line_blocks(df))).collect()]
     assert got == [("pos/s1/201402.csv", 1, 2014, 1)]
+
+
+def test_sources_keep_unusual_file_names(spark, tmp_path):
+    folder = tmp_path / "店 A+B%" / "x"
+    folder.mkdir(parents=True)
+    (folder / "2014 01.csv").write_text("l1\nl2\n", encoding="utf-8")
+    got = {r["source"] for r in read_text_lines(spark, str(tmp_path)).collect()}
+    assert got == {"店 A+B%/x/2014 01.csv"}

@@ -70,12 +70,20 @@ def read_text_lines(
     )
 
 
+def decoded_path(file_path: Column) -> Column:
+    """A file path from ``_metadata.file_path``, which is URI-encoded (a space
+    is %20, a percent sign %25), back as the file system names it; '+' is
+    protected first because URL decoding would turn it into a space."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
 def relative_source(file_path: Column, root: str) -> Column:
     """A file's path relative to the folder ``root``; the full path when the
     file is not under it."""
+    path = decoded_path(file_path)
     base = folder_path(root) + "/"
-    at = F.instr(file_path, base)
-    return F.when(at > 0, F.substring(file_path, at + F.lit(len(base)), F.lit(1 << 30))).otherwise(file_path)
+    at = F.instr(path, base)
+    return F.when(at > 0, F.substring(path, at + F.lit(len(base)), F.lit(1 << 30))).otherwise(path)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
