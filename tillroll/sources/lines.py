@@ -91,6 +91,8 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     Input needs ``source``, ``_block`` and ``_pos`` (see :func:`with_line_blocks`
     and :func:`read_text_lines`).  Every line counts, empty ones included.
+    Block sizes come from a narrow read of (source, _block) with partial
+    aggregation, so only the ranking moves whole lines through a shuffle.
     """
     block_sizes = lines.groupBy("source", "_block").agg(F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("source").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
