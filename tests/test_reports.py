@@ -246,3 +246,16 @@ def test_strict_parse_fails_on_short_lines(spark):
     with pytest.raises(PySparkException):
         parse_pos(df, strict=True).collect()
     assert parse_pos(df).count() == 0
+
+
+def test_rerun_clears_empty_two_level_slices(spark, tmp_path):
+    def line(age, cat, count):
+        return f"x,1,2014,01,01,3,0,09,00,00,1,{age},item,1,1,{count},{count},m,1,{cat}"
+
+    first = write_files(tmp_path / "in1", {"a.csv": [line("1", PUDDING, 1), line("2", PUDDING, 2), line("1", CHOCO, 3)]})
+    second = write_files(tmp_path / "in2", {"a.csv": [line("2", PUDDING, 5)]})
+    out = str(tmp_path / "out")
+    run_sales_report(spark, first, out, "age")
+    run_sales_report(spark, second, out, "age", categories=[PUDDING])
+    got = as_dict(read_sales_report(spark, out, "age"), "buyer_age", "category_name")
+    assert got == {("2", PUDDING): (5, 5), ("1", CHOCO): (3, 3)}

@@ -150,3 +150,11 @@ def test_watermarked_windows_close_behind_latest_sale(spark, tmp_path, feed_dir)
     finish(spark, feed_dir)
     out = feed.run_watermarked_hourly_sales(spark, feed_dir, str(tmp_path / "w"), str(tmp_path / "c"), 1)
     assert out.where(F.col("window_start") > T0 + dt.timedelta(hours=1)).count() == 0
+
+
+def test_sessions_with_lateness_bound_emit_closed_sessions(spark, tmp_path, feed_dir):
+    finish(spark, feed_dir)
+    out = feed.run_register_sessions(spark, feed_dir, str(tmp_path / "s"), str(tmp_path / "c"), 1, lateness="5 minutes")
+    got = sorted((r["register_id"], r["session_start"].minute, r["messages"]) for r in out.collect())
+    # The watermark ends at 10:35, so only sessions ending by then are closed.
+    assert got == [("R1", 0, 4), ("R2", 5, 2)]

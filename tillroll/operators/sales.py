@@ -318,3 +318,12 @@ def buyer_profile_by_category(records: DataFrame) -> DataFrame:
     category = Window.partitionBy("category_name")
     with_total = grouped.withColumn("category_revenue", F.sum("revenue").over(category))
     return with_total.withColumn("share", _share("revenue", "category_revenue")).drop("category_revenue")
+
+
+def hourly_sales_by_date(records: DataFrame) -> DataFrame:
+    """Units, revenue and lines per category, item, sale date and hour (text),
+    for rows with a real sale date: the hourly report without pooling dates,
+    so weekday peaks and seasonal shifts can be told apart."""
+    return dated(records).groupBy("category_name", "item_name", "sale_date", "hour").agg(
+        _sum("item_count", "total_count"), _sum("total_price"), _lines()
+    )

@@ -234,3 +234,7 @@ def segment_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def buyer_profile_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales.buyer_profile_by_category(_records(spark, tables_dir))
+
+
+def hourly_sales_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sales.hourly_sales_by_date(_records(spark, tables_dir))

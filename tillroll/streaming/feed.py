@@ -365,9 +365,21 @@ SESSION_SCHEMA = T.StructType(
 )
 
 
-def register_sessions(feed: DataFrame) -> DataFrame:
-    """Busy periods per register from session windows over sale time."""
-    sessions = deduplicated(feed).groupBy("register_id", F.session_window("sold_at", SESSION_GAP).alias("s")).agg(
+def register_sessions(feed: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Busy periods per register from session windows over sale time.
+
+    Without ``lateness`` every message counts however late, sessions can
+    merge at any time, and the result must run in complete mode.  With a
+    lateness bound the watermark trails the latest sale by that much, a
+    session is final once the watermark passes its end, and the job runs in
+    append mode with bounded state; messages later than the bound are dropped.
+    """
+    if lateness is None:
+        source, event_time = deduplicated(feed), "sold_at"
+    else:
+        source = feed.withWatermark("_sold_ts", lateness).dropDuplicatesWithinWatermark(["msg_id"])
+        event_time = "_sold_ts"
+    sessions = source.groupBy("register_id", F.session_window(event_time, SESSION_GAP).alias("s")).agg(
         F.min("sold_at").alias("session_start"),
         F.max("sold_at").alias("session_end"),
         F.count(F.lit(1)).alias("messages"),
@@ -377,15 +389,22 @@ def register_sessions(feed: DataFrame) -> DataFrame:
 
 
 def run_register_sessions(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Late sales can merge sessions, so the job runs in complete mode and each
-    batch replaces the session table (a replay writes the same table)."""
+                          max_files_per_trigger: int | None = None, lateness: str | None = None) -> DataFrame:
+    """Without ``lateness``, late sales can merge sessions, so the job runs in
+    complete mode and each batch replaces the session table (a replay writes
+    the same table).  With ``lateness``, closed sessions are appended to a
+    Parquet sink, which commits each batch exactly once."""
     feed = read_feed(spark, feed_path, max_files_per_trigger)
+    sessions = register_sessions(feed, lateness)
+    if lateness is not None:
+        writer = sessions.writeStream.outputMode("append").format("parquet").option("path", table_path)
+        run_to_end(writer, checkpoint_path)
+        return read_or_empty(spark, table_path, SESSION_SCHEMA)
 
-    def per_batch(sessions: DataFrame, batch_id: int) -> None:
-        sessions.write.mode("overwrite").parquet(table_path)
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(table_path)
 
-    run_to_end(register_sessions(feed).writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint_path)
+    run_to_end(sessions.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint_path)
     return read_or_empty(spark, table_path, SESSION_SCHEMA)
 
 
