@@ -158,3 +158,21 @@ def test_sessions_with_lateness_bound_emit_closed_sessions(spark, tmp_path, feed
     got = sorted((r["register_id"], r["session_start"].minute, r["messages"]) for r in out.collect())
     # The watermark ends at 10:35, so only sessions ending by then are closed.
     assert got == [("R1", 0, 4), ("R2", 5, 2)]
+
+
+def test_upsert_moves_a_key_between_partitions(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tillroll.streaming.common import upsert_by_key
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
+                           T.StructField("part", T.StringType())])
+    path = str(tmp_path / "t")
+    first = spark.createDataFrame([("a", 1, "2014-02"), ("b", 2, "2014-02")], schema)
+    upsert_by_key(first.withColumn("moved", F.lit(None).cast("string")), path, ["k"], "part", schema, "moved")
+    second = spark.createDataFrame([("a", 3, "2014-01")], schema).withColumn("moved", F.lit("2014-02"))
+    upsert_by_key(second, path, ["k"], "part", schema, "moved")
+    again = spark.createDataFrame([("a", 3, "2014-01")], schema).withColumn("moved", F.lit("2014-02"))
+    upsert_by_key(again, path, ["k"], "part", schema, "moved")
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "part").collect())
+    assert got == [("a", 3, "2014-01"), ("b", 2, "2014-02")]

@@ -175,9 +175,9 @@ def late_arrivals_table(spark: SparkSession, deltas_path: str) -> DataFrame:
 
 
 def _run_upserts(aggregated: DataFrame, table_path: str, checkpoint_path: str, keys: list[str],
-                 partition_col: str, schema: T.StructType) -> None:
+                 partition_col: str, schema: T.StructType, moved_from: str | None = None) -> None:
     def per_batch(updates: DataFrame, batch_id: int) -> None:
-        upsert_by_key(updates, table_path, keys, partition_col, schema)
+        upsert_by_key(updates, table_path, keys, partition_col, schema, moved_from)
 
     run_to_end(aggregated.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint_path)
 
@@ -260,13 +260,19 @@ RECEIPT_SCHEMA = T.StructType(
         T.StructField("amount", T.LongType()),
         T.StructField("first_sold_at", T.TimestampNTZType()),
         T.StructField("last_sold_at", T.TimestampNTZType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("sale_month", T.StringType()),
     ]
 )
 
 
-def receipt_totals(feed: DataFrame, buckets: int = 16) -> DataFrame:
-    """Receipts assembled from their messages (update mode rows)."""
+def receipt_totals(feed: DataFrame) -> DataFrame:
+    """Receipts assembled from their messages (update mode rows).
+
+    Receipts keep arriving for ever, so their table is partitioned by the
+    month of the first sale time: a batch rewrites only the months it
+    touches.  A receipt's lines share its time, so a late line can move the
+    first sale time back by moments; ``_moved_from`` names the following
+    month, where an earlier row of a receipt on a month's last day may be."""
     totals = deduplicated(feed).groupBy("receipt_id").agg(
         F.min("register_id").alias("register_id"),
         F.count(F.lit(1)).alias("lines"),
@@ -275,14 +281,17 @@ def receipt_totals(feed: DataFrame, buckets: int = 16) -> DataFrame:
         F.min("sold_at").alias("first_sold_at"),
         F.max("sold_at").alias("last_sold_at"),
     )
-    return totals.withColumn("bucket", key_bucket("receipt_id", buckets))
+    return totals.withColumn("sale_month", F.date_format("first_sold_at", "yyyy-MM")).withColumn(
+        "_moved_from", F.date_format(F.date_add(F.to_date("first_sold_at"), 1), "yyyy-MM")
+    )
 
 
 def run_receipt_totals(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     feed = read_feed(spark, feed_path, max_files_per_trigger)
-    _run_upserts(receipt_totals(feed), table_path, checkpoint_path, ["receipt_id"], "bucket", RECEIPT_SCHEMA)
-    return read_or_empty(spark, table_path, RECEIPT_SCHEMA).drop("bucket")
+    _run_upserts(receipt_totals(feed), table_path, checkpoint_path, ["receipt_id"], "sale_month", RECEIPT_SCHEMA,
+                 moved_from="_moved_from")
+    return read_or_empty(spark, table_path, RECEIPT_SCHEMA).drop("sale_month")
 
 
 DAILY_ITEM_SCHEMA = T.StructType(
