@@ -259,3 +259,10 @@ def test_rerun_clears_empty_two_level_slices(spark, tmp_path):
     run_sales_report(spark, second, out, "age", categories=[PUDDING])
     got = as_dict(read_sales_report(spark, out, "age"), "buyer_age", "category_name")
     assert got == {("2", PUDDING): (5, 5), ("1", CHOCO): (3, 3)}
+
+
+def test_reports_selecting_nothing_are_empty(spark, tmp_path):
+    src = write_files(tmp_path / "in", {"a.csv": ["x,1,2014,01,01,3,0,09,00,00,1,1,item,1,1,2,20,m,1,OTHER"]})
+    assert run_sales_report(spark, src, str(tmp_path / "item")).count() == 0
+    assert run_sales_report(spark, src, str(tmp_path / "age"), "age").count() == 0
+    assert run_all_sales_reports(spark, src, str(tmp_path / "all")).count() == 0

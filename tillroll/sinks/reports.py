@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,6 +61,23 @@ def _slice_schema(layout: ReportLayout) -> T.StructType:
     )
 
 
+def _read_slices(spark: SparkSession, path: str, layout: ReportLayout) -> DataFrame:
+    """Raw lines of a report folder with their slice values.
+
+    A folder without slice sub-folders (a report that selected nothing) has no
+    partition columns to discover, so it reads as empty."""
+    schema = _slice_schema(layout)
+    try:
+        found = spark.read.text(path).columns
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+    if not set(layout.slices) <= set(found):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).text(path)
+
+
 def _clear_slices(spark: SparkSession, path: str, layout: ReportLayout, slices: Iterable[tuple[str, ...]]) -> None:
     """Empties the given slices with static partition overwrites."""
     slices = list(slices)
@@ -112,7 +130,7 @@ def write_report(
         return
     on_disk = {
         tuple("" if v is None else v for v in r)
-        for r in spark.read.schema(_slice_schema(layout)).text(path).select(*layout.slices).distinct().collect()
+        for r in _read_slices(spark, path, layout).select(*layout.slices).distinct().collect()
     }
     _clear_slices(spark, path, layout, sorted((wanted - computed) & on_disk))
 
@@ -124,7 +142,7 @@ def read_report(spark: SparkSession, path: str, layout: ReportLayout) -> DataFra
     end of each line and the rest is the name.  Slice values come from the
     folder names and stay text ('01' is not 1).
     """
-    raw = spark.read.schema(_slice_schema(layout)).text(path)
+    raw = _read_slices(spark, path, layout)
     parts = F.split("value", "\t", -1)
     size = F.size(parts)
     tail = len(layout.fields) - 1
