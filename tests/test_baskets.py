@@ -36,6 +36,7 @@ def records_from(spark, baskets_by_receipt):
     return spark.createDataFrame(rows, "receipt_id string, item_name string")
 
 
+# Receipts invented for this test, with a repeated name and unnamed lines.
 MADE_UP = {
     "r1": ["a", "b", "c"],
     "r2": ["a", "b"],

@@ -1,4 +1,4 @@
-"""Column functions on single values, including odd ones."""
+"""Column functions on single values, including odd ones made up for the tests."""
 
 from __future__ import annotations
 

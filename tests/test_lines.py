@@ -1,4 +1,7 @@
-"""Line numbering, cleaning and ingest over small made-up files."""
+"""Line numbering, cleaning and ingest over small made-up files.
+
+Every register line here, broken ones included, is invented for these tests.
+"""
 
 from __future__ import annotations
 
