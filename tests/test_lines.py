@@ -125,3 +125,20 @@ def test_sources_keep_unusual_file_names(spark, tmp_path):
     (folder / "2014 01.csv").write_text("l1\nl2\n", encoding="utf-8")
     got = {r["source"] for r in read_text_lines(spark, str(tmp_path)).collect()}
     assert got == {"店 A+B%/x/2014 01.csv"}
+
+
+def test_numbering_of_a_text_file_read_in_many_splits(spark, tmp_path):
+    lines = [f"line-{i:05d}" + "x" * (i % 17) for i in range(3000)]
+    (tmp_path / "big.csv").write_text("".join(v + "\n" for v in lines), encoding="utf-8")
+    (tmp_path / "small.csv").write_text("a\nb\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = read_text_lines(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 5
+        got = {(r["source"], r["line_no"]): r["value"] for r in number_lines(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = {("big.csv", i + 1): v for i, v in enumerate(lines)}
+    want.update({("small.csv", 1): "a", ("small.csv", 2): "b"})
+    assert got == want
