@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleaning
@@ -24,19 +25,30 @@ def run_clean(spark: SparkSession, lines: DataFrame, output_path: str, reject_pa
     """Numbers every file's lines, drops lines under 20 fields (logging them
     with file, number and field count to ``reject_path``), folds white space in
     item names and writes ``line_no<TAB>value`` per file to ``output_path``,
-    replacing earlier output.  Returns source, line_no, value read back."""
-    numbered = numbered_lines(lines).select("source", "line_no", "value").checkpoint()
-    write_numbered_lines(cleaning.clean_lines(numbered), output_path)
-    cleaning.reject_log(numbered).write.mode("overwrite").parquet(reject_path)
+    replacing earlier output.  Returns source, line_no, value read back.
+
+    Both outputs need the numbered lines, so they are kept in memory and on
+    local disk between the two writes instead of being numbered twice; the
+    numbering is deterministic, so a lost block is simply recomputed."""
+    numbered = numbered_lines(lines).select("source", "line_no", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_numbered_lines(cleaning.clean_lines(numbered), output_path)
+        cleaning.reject_log(numbered).write.mode("overwrite").parquet(reject_path)
+    finally:
+        numbered.unpersist()
     return read_numbered_lines(spark, output_path)
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, table_path: str, reject_path: str) -> DataFrame:
     """Typed 20-column table with source and line_no written as Parquet; lines
-    under 20 fields go to a reject table.  Returns the typed table."""
-    numbered = numbered_lines(lines).select("source", "line_no", "value").checkpoint()
-    parse_pos(numbered).write.mode("overwrite").parquet(table_path)
-    pos_rejects(numbered).write.mode("overwrite").parquet(reject_path)
+    under 20 fields go to a reject table.  Returns the typed table.  The
+    numbered lines are kept between the two writes, as in :func:`run_clean`."""
+    numbered = numbered_lines(lines).select("source", "line_no", "value").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parse_pos(numbered).write.mode("overwrite").parquet(table_path)
+        pos_rejects(numbered).write.mode("overwrite").parquet(reject_path)
+    finally:
+        numbered.unpersist()
     return spark.read.parquet(table_path)
 
 
