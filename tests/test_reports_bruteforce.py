@@ -56,3 +56,29 @@ def test_all_reports_match_brute_force_on_odd_lines(spark, odd_dir, tmp_path):
         path.write_text("".join(v + "\n" for v in values), encoding="utf-8")
     got = {tuple(r) for r in run_all_sales_reports(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()}
     assert got == brute_reports([r["value"] for r in rows])
+
+
+WHITE = re.compile(r"[ \t\n\x0b\x0c\r　]+")
+
+
+def test_clean_matches_brute_force_on_odd_lines(spark, odd_dir, tmp_path):
+    from tillroll.plans.line_jobs import run_clean
+
+    lines = spark.read.parquet(os.path.join(odd_dir, "pos_lines.parquet"))
+    got = {tuple(r) for r in run_clean(spark, lines, str(tmp_path / "f"), str(tmp_path / "r")).collect()}
+    rejects = {tuple(r) for r in spark.read.parquet(str(tmp_path / "r")).collect()}
+    want, want_rejects = set(), set()
+    by_file = defaultdict(list)
+    for r in lines.collect():
+        by_file[r["source"]].append((r["byte_offset"], r["value"]))
+    for source, entries in by_file.items():
+        for line_no, (_, value) in enumerate(sorted(entries), start=1):
+            trimmed = value.rstrip(",")
+            fields = trimmed.split(",") if trimmed else []
+            if len(fields) < 20:
+                want_rejects.add((source, line_no, len(fields)))
+                continue
+            fields[12] = WHITE.sub(" ", fields[12])
+            want.add((source, line_no, ",".join(fields)))
+    assert got == want
+    assert rejects == want_rejects
