@@ -176,3 +176,13 @@ def test_upsert_moves_a_key_between_partitions(spark, tmp_path):
     upsert_by_key(again, path, ["k"], "part", schema, "moved")
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "part").collect())
     assert got == [("a", 3, "2014-01"), ("b", 2, "2014-02")]
+
+
+def test_incremental_sessions_match_complete_mode(spark, tmp_path, feed_dir):
+    out, ckpt = str(tmp_path / "inc"), str(tmp_path / "c")
+    feed.run_register_sessions_incremental(spark, feed_dir, out, ckpt, 1)
+    finish(spark, feed_dir)
+    got = sorted(tuple(r) for r in feed.run_register_sessions_incremental(spark, feed_dir, out, ckpt, 1).collect())
+    want = sorted(tuple(r) for r in feed.run_register_sessions(spark, feed_dir, str(tmp_path / "s"),
+                                                                  str(tmp_path / "sc"), 1).collect())
+    assert got == want and len(got) == 3

@@ -78,27 +78,42 @@ def _read_slices(spark: SparkSession, path: str, layout: ReportLayout) -> DataFr
     return spark.read.schema(schema).text(path)
 
 
-def _clear_slices(spark: SparkSession, path: str, layout: ReportLayout, slices: Iterable[tuple[str, ...]]) -> None:
-    """Empties the given slices with static partition overwrites."""
-    slices = list(slices)
-    if not slices:
+def clear_partitions(
+    spark: SparkSession,
+    path: str,
+    data_schema: T.StructType,
+    partition_cols: Sequence[str],
+    partitions: Iterable[tuple[str, ...]],
+    file_format: str = "parquet",
+) -> None:
+    """Empties the given partitions of a partitioned folder with static
+    ``INSERT OVERWRITE ... PARTITION`` statements, through a temporary
+    catalog table over the folder (dropping it leaves the files alone)."""
+    partitions = list(partitions)
+    if not partitions:
         return
-    table = f"tillroll_slices_{uuid.uuid4().hex}"
-    columns = ", ".join(f"`{c}` STRING" for c in layout.slices)
+    table = f"tillroll_partitions_{uuid.uuid4().hex}"
+    data = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in data_schema.fields)
+    parts = ", ".join(f"`{c}` STRING" for c in partition_cols)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in data_schema.fields)
     spark.sql(
-        f"CREATE TABLE {table} (value STRING, {columns}) USING text "
-        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in layout.slices)}) LOCATION {_sql_string(path)}"
+        f"CREATE TABLE {table} ({data}, {parts}) USING {file_format} "
+        f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_cols)}) LOCATION {_sql_string(path)}"
     )
     try:
-        for values in slices:
-            spec = ", ".join(f"`{c}` = {_sql_string(v)}" for c, v in zip(layout.slices, values))
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT CAST(NULL AS STRING) AS value WHERE false"
-            )
+        for values in partitions:
+            spec = ", ".join(f"`{c}` = {_sql_string(v)}" for c, v in zip(partition_cols, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION ({spec}) SELECT {nothing} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def _clear_slices(spark: SparkSession, path: str, layout: ReportLayout, slices: Iterable[tuple[str, ...]]) -> None:
+    """Empties the given report slices."""
+    text = T.StructType([T.StructField("value", T.StringType())])
+    clear_partitions(spark, path, text, layout.slices, slices, "text")
+
+
 def write_report(
     report: DataFrame,
     path: str,

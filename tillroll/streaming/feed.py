@@ -19,7 +19,9 @@ Two dedupe strategies are used, each where it is exact:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -417,6 +419,116 @@ def run_register_sessions(spark: SparkSession, feed_path: str, table_path: str,
     return read_or_empty(spark, table_path, SESSION_SCHEMA)
 
 
+# Sessions kept exactly with bounded work per batch ----------------------------
+
+SESSION_TABLE_SCHEMA = T.StructType(list(SESSION_SCHEMA.fields) + [T.StructField("end_month", T.StringType())])
+SESSION_GAP_US = 30 * 60 * 1_000_000
+
+
+def sessions_from_messages(messages: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
+    """Sessions of each register from its messages: a gap above ``gap_us``
+    microseconds between consecutive sales starts a new one."""
+    order = Window.partitionBy("register_id").orderBy("sold_at", "msg_id")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("sold_at").over(order), F.col("sold_at"))
+    starts = messages.withColumn("_new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
+    numbered = starts.withColumn(
+        "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sessions = numbered.groupBy("register_id", "_session").agg(
+        F.min("sold_at").alias("session_start"),
+        F.max("sold_at").alias("session_end"),
+        F.count(F.lit(1)).alias("messages"),
+        F.sum(F.col("total_price").cast("long")).alias("revenue"),
+    )
+    return sessions.select(*SESSION_SCHEMA.fieldNames()).withColumn(
+        "end_month", F.date_format("session_end", "yyyy-MM")
+    )
+
+
+def sessions_batch(batch: DataFrame, batch_id: int, messages_path: str, sessions_path: str,
+                   gap_us: int = SESSION_GAP_US) -> None:
+    """Lands a batch and updates the stored sessions it can affect.
+
+    For each register the batch's sales span [lo, hi]; stored sessions within
+    the gap of that span are affected.  The span grows to cover them, the
+    sessions inside it are recomputed from the landed messages and replace
+    the affected ones.  Sessions are partitioned by the month they end in, so
+    only months from the earliest new sale onwards are read; the work per
+    batch follows how late its messages are, not the length of the feed.
+    """
+    from tillroll.sinks.reports import clear_partitions
+
+    spark = batch.sparkSession
+    new = land_batch(batch, batch_id, messages_path)
+    kept_frames = [new]
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept_frames.append(df.persist())
+        return df
+
+    try:
+        points = keep(new.groupBy("register_id").agg(F.min("sold_at").alias("_lo"), F.max("sold_at").alias("_hi")))
+        earliest = points.agg(F.min("_lo")).first()[0]
+        if earliest is None:
+            return
+        gap_delta = datetime.timedelta(microseconds=gap_us)
+        gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_us / 1_000_000))
+        stored = read_or_empty(spark, sessions_path, SESSION_TABLE_SCHEMA).where(
+            F.col("end_month") >= (earliest - gap_delta).strftime("%Y-%m")
+        )
+        affected = keep(
+            stored.join(sized_broadcast(points), "register_id")
+            .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
+            .select(*SESSION_TABLE_SCHEMA.fieldNames())
+        )
+        widened = affected.groupBy("register_id").agg(
+            F.min("session_start").alias("_a_lo"), F.max("session_end").alias("_a_hi")
+        )
+        spans = keep(
+            points.join(widened, "register_id", "left").select(
+                "register_id",
+                F.least("_lo", F.coalesce("_a_lo", "_lo")).alias("_from"),
+                F.greatest("_hi", F.coalesce("_a_hi", "_hi")).alias("_to"),
+            )
+        )
+        span_start = spans.agg(F.min("_from")).first()[0]
+        landed = read_or_empty(spark, messages_path, LANDED_SCHEMA).where(
+            (F.col("sale_month") >= span_start.strftime("%Y-%m"))
+            & (F.col("sale_date") >= span_start.date())
+            & (F.col("batch_id") <= batch_id)
+        )
+        inside = landed.join(sized_broadcast(spans), "register_id").where(
+            F.col("sold_at").between(F.col("_from"), F.col("_to"))
+        )
+        recomputed = keep(sessions_from_messages(inside.select(*FEED_COLUMNS), gap_us))
+        months = {r[0] for r in affected.select("end_month").distinct().collect()}
+        months |= {r[0] for r in recomputed.select("end_month").distinct().collect()}
+        current = stored.where(F.col("end_month").isin(sorted(months)))
+        kept = current.join(affected.select("register_id", "session_start"), ["register_id", "session_start"],
+                            "left_anti")
+        merged = kept.unionByName(recomputed).checkpoint()
+        write_batch_partition(merged.repartition("end_month"), sessions_path, ["end_month"])
+        emptied = months - {r[0] for r in merged.select("end_month").distinct().collect()}
+        clear_partitions(spark, sessions_path, SESSION_SCHEMA, ["end_month"], [(m,) for m in sorted(emptied)])
+    finally:
+        for df in kept_frames:
+            df.unpersist()
+
+
+def run_register_sessions_incremental(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
+                                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Busy periods of every register kept exactly, counting every message
+    however late, without streaming state: see :func:`sessions_batch`."""
+    messages, sessions = f"{out_root}/messages", f"{out_root}/sessions"
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        sessions_batch(batch, batch_id, messages, sessions)
+
+    feed = read_feed(spark, feed_path, max_files_per_trigger).select(*FEED_COLUMNS)
+    run_to_end(feed.writeStream.foreachBatch(per_batch), checkpoint_path)
+    return read_or_empty(spark, sessions, SESSION_TABLE_SCHEMA).select(*SESSION_SCHEMA.fieldNames())
+
+
 def enrich_with_master(feed: DataFrame, products: DataFrame) -> DataFrame:
     """Each message with its master category and list price (NULL when the
     barcode is unknown) and the gap between amount and count x list price."""
