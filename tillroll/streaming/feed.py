@@ -501,8 +501,10 @@ def sessions_batch(batch: DataFrame, batch_id: int, messages_path: str, sessions
             F.col("sold_at").between(F.col("_from"), F.col("_to"))
         )
         recomputed = keep(sessions_from_messages(inside.select(*FEED_COLUMNS), gap_us))
-        months = {r[0] for r in affected.select("end_month").distinct().collect()}
-        months |= {r[0] for r in recomputed.select("end_month").distinct().collect()}
+        months = {
+            r[0]
+            for r in affected.select("end_month").unionByName(recomputed.select("end_month")).distinct().collect()
+        }
         current = stored.where(F.col("end_month").isin(sorted(months)))
         kept = current.join(affected.select("register_id", "session_start"), ["register_id", "session_start"],
                             "left_anti")
