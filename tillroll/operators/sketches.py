@@ -50,7 +50,8 @@ def approx_top_items(records: DataFrame, min_share: float = 0.01, tracked: int =
     The sketch tracks ``tracked`` names, so its count error is a small
     fraction of a per-mille of all lines; names are kept when the estimate
     reaches 95% of the threshold, which lists every name at the threshold and
-    none far below it.
+    none far below it.  At most ``1 / min_share`` names can reach the share,
+    so asking the sketch for twice that many never leaves one out.
     """
     max_names = int(1 / min_share) * 2
     sketch = records.agg(
