@@ -41,3 +41,29 @@ def test_functions_match_python_on_random_strings(spark):
         assert r["n"] == py_n_fields(r["v"]), r["v"]
         assert r["w"] == WHITE.sub(" ", r["v"]), r["v"]
     assert df.select(F.count(strict_int("v"))).first()[0] > 100
+
+
+def py_sale_date(y, m, d):
+    import datetime
+
+    if not all(re.fullmatch(r"[0-9]+", p) for p in (y, m, d)):
+        return None
+    try:
+        return datetime.date(int(y), int(m), int(d))
+    except ValueError:
+        return None
+
+
+def test_sale_date_and_hour_match_python(spark):
+    from tillroll.functions import hour_of_day, sale_date
+
+    rng = random.Random(7)
+    parts = ["2013", "2014", "2016", "0", "00", "1", "01", "02", "12", "13", "28", "29", "30", "31", "32", "",
+             " 1", "x", "9", "09", "23", "24", "１"]
+    rows = [(rng.choice(parts), rng.choice(parts), rng.choice(parts)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "y string, m string, d string")
+    got = df.select("y", "m", "d", sale_date("y", "m", "d").alias("s"), hour_of_day("d").alias("h")).collect()
+    for r in got:
+        assert r["s"] == py_sale_date(r["y"], r["m"], r["d"]), (r["y"], r["m"], r["d"])
+        want_h = int(r["d"]) if re.fullmatch(r"[0-9]{1,2}", r["d"]) and int(r["d"]) <= 23 else None
+        assert r["h"] == want_h, r["d"]

@@ -64,9 +64,10 @@ def _digits_int(text: Column) -> Column:
 
 def sale_date(year: Column | str, month: Column | str, day: Column | str) -> Column:
     """Calendar date from text parts that are only ASCII digits, NULL when the
-    parts are not digits or do not form a real date."""
+    parts are not digits or do not form a real date (years 1 to 9999)."""
     y, m, d = _digits_int(_col(year)), _digits_int(_col(month)), _digits_int(_col(day))
-    return F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
+    real_year = F.when(y.between(1, 9999), y)
+    return F.try_make_timestamp_ntz(real_year, m, d, F.lit(0), F.lit(0), F.lit(0)).cast("date")
 
 
 def hour_of_day(hour: Column | str) -> Column:

@@ -1,5 +1,5 @@
 -- daily_sales_anomalies: reference result in DuckDB SQL over views named after the tables.
-WITH d AS (SELECT *, CASE WHEN regexp_full_match(year, '[0-9]+') AND regexp_full_match(month, '[0-9]+') AND regexp_full_match(day, '[0-9]+') THEN CAST(try_strptime(printf('%04d-%02d-%02d', CAST(year AS BIGINT), CAST(month AS BIGINT), CAST(day AS BIGINT)), '%Y-%m-%d') AS DATE) END AS sale_date FROM pos_records),
+WITH d AS (SELECT *, CASE WHEN regexp_full_match(year, '[0-9]+') AND regexp_full_match(month, '[0-9]+') AND regexp_full_match(day, '[0-9]+') AND TRY_CAST(year AS BIGINT) BETWEEN 1 AND 9999 THEN CAST(try_strptime(printf('%04d-%02d-%02d', CAST(year AS BIGINT), CAST(month AS BIGINT), CAST(day AS BIGINT)), '%Y-%m-%d') AS DATE) END AS sale_date FROM pos_records),
 daily AS (
   SELECT category_name, sale_date, CAST(SUM(total_price) AS BIGINT) AS revenue FROM d WHERE sale_date IS NOT NULL GROUP BY category_name, sale_date
 ),
