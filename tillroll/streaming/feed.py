@@ -105,7 +105,9 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
         .select("sale_date", "msg_id")
     )
     new = firsts.join(earlier, ["sale_date", "msg_id"], "left_anti").persist()
-    ordered = new.repartition("sale_month").sortWithinPartitions("sale_date", "msg_id")
+    ordered = new.repartitionByRange("sale_month", "sale_date", "msg_id").sortWithinPartitions(
+        "sale_month", "sale_date", "msg_id"
+    )
     write_batch_partition(ordered, table_path, ["sale_month", "batch_id"])
     firsts.unpersist()
     return new
@@ -509,7 +511,9 @@ def sessions_batch(batch: DataFrame, batch_id: int, messages_path: str, sessions
         kept = current.join(affected.select("register_id", "session_start"), ["register_id", "session_start"],
                             "left_anti")
         merged = kept.unionByName(recomputed).checkpoint()
-        write_batch_partition(merged.repartition("end_month"), sessions_path, ["end_month"])
+        write_batch_partition(
+            merged.repartitionByRange("end_month", "register_id", "session_start"), sessions_path, ["end_month"]
+        )
         emptied = months - {r[0] for r in merged.select("end_month").distinct().collect()}
         clear_partitions(spark, sessions_path, SESSION_SCHEMA, ["end_month"], [(m,) for m in sorted(emptied)])
     finally:
