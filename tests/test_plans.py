@@ -51,3 +51,18 @@ def test_master_audits_broadcast_the_master(spark, small_dir, records):
                                 sales.top_items_per_category, sales.peak_hour_per_item])
 def test_no_python_in_record_aggregates(records, fn):
     assert "Python" not in plan_of(fn(records))
+
+
+def test_broadcast_falls_back_above_the_row_bound(spark):
+    big = spark.range(100).withColumnRenamed("id", "k")
+    small = spark.range(3).withColumnRenamed("id", "k")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        within = big.join(master.sized_broadcast(small, max_rows=3), "k")
+        beyond = big.join(master.sized_broadcast(small, max_rows=2), "k")
+        assert "BroadcastHashJoin" in plan_of(within)
+        assert "BroadcastHashJoin" not in plan_of(beyond)
+        assert within.count() == beyond.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
