@@ -186,3 +186,15 @@ def test_incremental_sessions_match_complete_mode(spark, tmp_path, feed_dir):
     want = sorted(tuple(r) for r in feed.run_register_sessions(spark, feed_dir, str(tmp_path / "s"),
                                                                   str(tmp_path / "sc"), 1).collect())
     assert got == want and len(got) == 3
+
+
+def test_replaying_a_session_batch_changes_nothing(spark, tmp_path):
+    messages, sessions = str(tmp_path / "m"), str(tmp_path / "s")
+    batches = [spark.createDataFrame(rows, REGISTER_FEED_SCHEMA) for rows in BATCHES]
+    for i, b in enumerate(batches):
+        feed.sessions_batch(b, i, messages, sessions)
+    before = sorted(tuple(r) for r in spark.read.parquet(sessions).collect())
+    feed.sessions_batch(batches[2], 2, messages, sessions)
+    after = sorted(tuple(r) for r in spark.read.parquet(sessions).collect())
+    assert before == after
+    assert sorted((r[0], r[3]) for r in before) == [("R1", 4), ("R2", 1), ("R2", 2)]
