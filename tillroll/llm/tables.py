@@ -1,0 +1,17 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet under ``spark.checkpoint.dir`` and reads it back.
+
+    This cuts the lineage, survives the loss of executors, and gives Spark the
+    table's true size, so a join on it is broadcast only when it is small."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
