@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.exact_duplicates import exact_duplicates
 from tillroll.llm.language import fit_language_model, predict_language
 from tillroll.llm.mixing import mix_sources
+from tillroll.llm.near_duplicates import near_duplicates
+from tillroll.llm.near_vectors import near_duplicate_vectors
+from tillroll.llm.ngram_model import score_texts
 from tillroll.llm.personal_data import KINDS, find_personal_data, span_list
 from tillroll.llm.pieces import encode_and_decode
 from tillroll.llm.token_counts import count_tokens
@@ -81,3 +84,21 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         span_list(F.array_sort(F.concat("format_spans", "context_spans"))).alias("spans"),
         F.size("context_spans").cast("long").alias("n_context"),
     )
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six of seven."""
+    scored = score_texts(read_table(spark, tables_dir, "documents"), ~held_out(7))
+    return scored.select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
