@@ -12,8 +12,10 @@ shingle of either is in both.
 4. The others are compared on their full sets.
 
 Candidates are never all pairs of a band.  First each text is compared with
-the smallest id it shares most bands with.  This joins most of a large group.
-Then only texts of one band that are still in different groups are paired.
+the one smallest id that it shares most bands with.  This joins most of a large
+group.  Only texts of one band that are still in different groups are then held
+against each other: those of small bands pair by pair, those of large bands in
+blocks, out of which only the links come.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ WIDTH = 5
 BANDS, BAND_ROWS = 48, 5  # misses a pair at 75 % with a chance of 2e-6
 REGISTERS = BANDS * BAND_ROWS
 BASE = 1.001  # of the scale that registers are rounded to
+SMALL_BAND = 16  # texts that share a band and are paired by a join
+BLOCK = 512  # texts of a large band that are held together
 _SLICE_ROWS = 512
 
 
@@ -138,8 +142,27 @@ def may_reach(a: np.ndarray, b: np.ndarray, size_a: np.ndarray, size_b: np.ndarr
     return (highest >= least) & ((likeliest >= least) | near)
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose shingle sets overlap by at least ``percent``."""
+def overlap(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets share ``percent`` or more of their union."""
+    shared = len(np.intersect1d(x, y, assume_unique=True))
+    return shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
+def _texts_of(ids: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the documents named in ``ids``."""
+    return stored(texts.join(stored(ids.distinct(), "texts_to_compare"), "doc_id", "left_semi"), "compared_texts")
+
+
+def _sides(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
+    """Pairs (a, b) with columns of both documents, each as ``<column>_a`` and ``<column>_b``."""
+    for side in ("a", "b"):
+        other = table.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
+        pairs = pairs.join(other, side)
+    return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in ("a", "b")))
+
+
+def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose registers leave an overlap of ``percent`` possible."""
 
     def rule_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -148,28 +171,81 @@ def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, percent: i
                 sizes = (batch.column(i).to_numpy().astype(np.float64) for i in (4, 5))
                 yield batch.select(["a", "b"]).filter(pa.array(may_reach(a, b, *sizes, percent / 100)))
 
+    return _sides(pairs, sketches, "registers", "n_shingles").mapInArrow(rule_out, pairs.schema)
+
+
+def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """Links between different groups within large bands.
+
+    ``rows`` has band, doc_id, group, stray (not of the band's main group),
+    texts (of the band), n_shingles, registers and text.  Every two blocks of a
+    band are compared on their own, and each pair in the first band it shares."""
+
+    def hold(key: tuple, part: pa.Table) -> pa.Table:
+        ids, group, size = (part[c].to_numpy() for c in ("doc_id", "group", "n_shingles"))
+        left, right = np.flatnonzero(part["left"].to_numpy()), np.flatnonzero(~part["left"].to_numpy())
+        registers = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        bands = band_hashes(registers)
+        sets = shingle_sets(part["text"].combine_chunks())
+        found = []
+        for i in left:
+            others = right[group[right] != group[i]]
+            first = (bands[others] == bands[i]).argmax(axis=1)
+            others = others[bands[i][first] == key[0].as_py()]
+            if len(others):
+                own = np.repeat(i, len(others))
+                likely = may_reach(
+                    registers[own], registers[others], size[own].astype(float), size[others].astype(float), percent / 100
+                )
+                found += [(i, j) for j in others[likely] if overlap(sets[i], sets[j], percent)]
+        a, b = ids[np.array(found, dtype=np.int64).reshape(-1, 2)].T
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
+    every = F.sequence(F.lit(0), blocks - 1)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    columns = ["band", "doc_id", "group", "n_shingles", "registers", "text"]
+    lefts = rows.where("stray").select(*columns, F.lit(True).alias("left"), F.col("block").alias("i"), F.explode(every).alias("j"))
+    rights = rows.select(*columns, F.lit(False).alias("left"), F.explode(every).alias("i"), F.col("block").alias("j"))
+    return lefts.unionByName(rights).groupBy("band", "i", "j").applyInArrow(hold, "a long, b long")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets overlap by at least ``percent``."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), _SLICE_ROWS):
                 part = batch.slice(first, _SLICE_ROWS)
-                close = []
-                for x, y in zip(shingle_sets(part.column(2)), shingle_sets(part.column(3)), strict=True):
-                    shared = len(np.intersect1d(x, y, assume_unique=True))
-                    close.append(shared > 0 and 100 * shared >= percent * (len(x) + len(y) - shared))
-                yield part.select(["a", "b"]).filter(pa.array(close))
+                both = zip(shingle_sets(part.column(2)), shingle_sets(part.column(3)), strict=True)
+                close = [overlap(x, y, percent) for x, y in both]
+                yield part.select(["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    ids = f"a {pairs.schema['a'].dataType.simpleString()}, b {pairs.schema['a'].dataType.simpleString()}"
+    pairs = stored(pairs, "possible_pairs")
+    needed = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), texts)
+    return stored(_sides(pairs, needed, "text").mapInArrow(compare, pairs.schema), "similar_pairs")
 
-    def with_both(pairs: DataFrame, table: DataFrame, *columns: str) -> DataFrame:
-        for side in ("a", "b"):
-            other = table.select(F.col("doc_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns))
-            pairs = pairs.join(other, side)
-        return pairs.select("a", "b", *(f"{c}_{side}" for c in columns for side in ("a", "b")))
 
-    possible = stored(with_both(pairs, sketches, "registers", "n_shingles").mapInArrow(rule_out, ids), "possible_pairs")
-    named = stored(possible.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "texts_to_compare")
-    needed = stored(texts.join(named, "doc_id", "left_semi"), "compared_texts")
-    return with_both(possible, needed, "text").mapInArrow(compare, ids)
+def _mixed_members(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Texts of bands that hold several groups, with whether each is a stray:
+    not of the band's largest group."""
+    grouped = stored(
+        members.select("band", "doc_id")
+        .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        .select("band", "doc_id", F.coalesce("component", "doc_id").alias("group")),
+        "grouped_members",
+    )
+    mixed = (
+        grouped.groupBy("band", "group")
+        .count()
+        .groupBy("band")
+        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("texts"))
+        .where("groups > 1")
+    )
+    mixed = grouped.join(stored(mixed, "mixed_bands"), "band")
+    return stored(
+        mixed.select("band", "doc_id", "group", "texts", (F.col("group") != F.col("main")).alias("stray")), "mixed_members"
+    )
 
 
 def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
@@ -200,36 +276,27 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
 
     nearest = (
         members.where("doc_id != first")
-        .groupBy("doc_id", "first")
+        .groupBy(F.col("doc_id").alias("a"), "first")
         .count()
-        .groupBy(F.col("doc_id").alias("a"))
+        .groupBy("a")
         .agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("b"))
     )
-    links = stored(_similar(nearest, chosen, texts, percent), "similar_pairs")
+    links = _confirmed(_possible(nearest, chosen, percent), texts, percent)
 
-    groups = connected_components(links)
-    grouped = stored(
-        members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("group")
-        ),
-        "grouped_members",
-    )
-    mixed = (
-        grouped.groupBy("band", "group")
-        .count()
-        .groupBy("band")
-        .agg(F.max_by("group", "count").alias("main"), F.count("*").alias("groups"))
-        .where("groups > 1")
-    )
-    mixed = stored(grouped.join(stored(mixed, "mixed_bands"), "band"), "mixed_members")
-    strays = mixed.where(F.col("group") != F.col("main")).select("band", F.col("doc_id").alias("x"), F.col("group").alias("group_x"))
-    across = strays.join(mixed, "band").where(F.col("group_x") != F.col("group"))
+    mixed = _mixed_members(members, connected_components(links))
+    small = mixed.where(F.col("texts") <= SMALL_BAND)
+    strays = small.where("stray").select("band", F.col("doc_id").alias("x"), F.col("group").alias("group_x"))
+    across = strays.join(small, "band").where(F.col("group_x") != F.col("group"))
     across = across.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
-    more = stored(_similar(across, chosen, texts, percent), "similar_pairs")
+    links = links.unionByName(_confirmed(_possible(across, chosen, percent), texts, percent))
+    large = mixed.where(F.col("texts") > SMALL_BAND)
+    large = large.join(chosen.select("doc_id", "n_shingles", "registers"), "doc_id")
+    large = large.join(_texts_of(large.select("doc_id"), texts), "doc_id")
+    links = links.unionByName(_linked_in_blocks(large, percent))
 
     groups = stored(
         classes.join(
-            connected_components(links.unionByName(more)).withColumnRenamed("node", "representative"), "representative", "left"
+            connected_components(links).withColumnRenamed("node", "representative"), "representative", "left"
         ).select(*same_set, F.coalesce("component", "representative").alias("component_id")),
         "text_groups",
     )
