@@ -192,6 +192,8 @@ def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
             others = right[group[right] != group[i]]
             first = (bands[others] == bands[i]).argmax(axis=1)
             others = others[bands[i][first] == key[0].as_py()]
+            # More than 5 standard deviations below the asked share of equal registers.
+            others = others[(registers[others] == registers[i]).mean(axis=1) >= percent / 100 - 0.15]
             if len(others):
                 own = np.repeat(i, len(others))
                 likely = may_reach(
