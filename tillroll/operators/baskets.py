@@ -49,13 +49,15 @@ def item_similarity_neighbors(records: DataFrame, k: int = 5) -> DataFrame:
     pairs = _pairs(items)
     ra = support.select(F.col("item_name").alias("item_a"), F.col("r").alias("ra"))
     rb = support.select(F.col("item_name").alias("item_b"), F.col("r").alias("rb"))
-    scored = pairs.join(ra, "item_a").join(rb, "item_b").withColumn(
+    # Ranked by the square, a quotient of whole numbers: equal similarities are equal there.
+    square = F.col("receipts").cast("double") * F.col("receipts") / (F.col("ra").cast("double") * F.col("rb"))
+    scored = pairs.join(ra, "item_a").join(rb, "item_b").withColumn("square", square).withColumn(
         "similarity", (F.col("receipts") / F.sqrt(F.col("ra").cast("double") * F.col("rb"))).cast("double")
     )
-    both = scored.select(F.col("item_a").alias("item"), F.col("item_b").alias("neighbor"), "similarity").unionByName(
-        scored.select(F.col("item_b").alias("item"), F.col("item_a").alias("neighbor"), "similarity")
+    both = scored.select(F.col("item_a").alias("item"), F.col("item_b").alias("neighbor"), "similarity", "square").unionByName(
+        scored.select(F.col("item_b").alias("item"), F.col("item_a").alias("neighbor"), "similarity", "square")
     )
-    best = Window.partitionBy("item").orderBy(F.col("similarity").desc(), F.col("neighbor"))
+    best = Window.partitionBy("item").orderBy(F.col("square").desc(), F.col("neighbor"))
     ranked = both.withColumn("rank", F.row_number().over(best).cast("int")).where(F.col("rank") <= k)
     return ranked.select("item", "neighbor", "rank", "similarity")
 

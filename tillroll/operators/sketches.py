@@ -44,17 +44,19 @@ def approx_basket_value_quantiles(records: DataFrame, quantiles=(0.5, 0.9, 0.99)
     )
 
 
-def approx_top_items(records: DataFrame, min_share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+def approx_top_items(records: DataFrame, min_share: float = 0.01, tracked: int | None = None) -> DataFrame:
     """Names on at least ``min_share`` of all named lines, with estimated counts.
 
-    The sketch tracks ``tracked`` names, so its count error is a small
-    fraction of a per-mille of all lines; names are kept when the estimate
+    The sketch tracks ``tracked`` names, by default 100 for each that can
+    reach the share, so its count error is about a hundredth of the threshold
+    whatever ``min_share`` is.  Lines without a name don't count.  Names are kept when the estimate
     reaches 95% of the threshold, which lists every name at the threshold and
     none far below it.  At most ``1 / min_share`` names can reach the share,
     so asking the sketch for twice that many never leaves one out.
     """
     max_names = int(1 / min_share) * 2
-    sketch = records.agg(
+    tracked = tracked or 50 * max_names
+    sketch = records.where(F.col("item_name").isNotNull()).agg(
         F.count("item_name").alias("_n"),
         F.expr(f"approx_top_k(item_name, {max_names}, {tracked})").alias("_top"),
     )
