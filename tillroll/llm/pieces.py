@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 MARKER = "▁"
 _CHUNKS = re.compile(" *[^ ]+| +")
 _TABLE_ROWS = 250_000  # distinct chunks held at once; a fuller table starts anew
-_SLICE_CHARS = 4_000_000  # text encoded at once
+_SLICE_CHARS = 1_000_000  # text encoded at once
 
 
 class ChunkTable:
@@ -46,7 +46,8 @@ class ChunkTable:
         lone = [self.model.piece_to_id(MARKER)]
         ids = [x if c else lone for c, x in zip(chunks, self.model.encode(chunks, num_threads=1), strict=True)]
         self.rows.update(zip(chunks, range(len(self.rows), len(self.rows) + len(chunks)), strict=True))
-        self.decoded += self.model.decode(ids, num_threads=1)
+        # Most chunks decode to themselves and share one string.
+        self.decoded += [c if c == d else d for c, d in zip(chunks, self.model.decode(ids, num_threads=1), strict=True)]
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter((i for x in ids for i in x), dtype=np.int32, count=int(lengths.sum()))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
