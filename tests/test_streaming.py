@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import time
 
 import pytest
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import REGISTER_FEED_SCHEMA
 from tillroll.streaming import feed, files
+from tillroll.streaming.common import newest_rows
 
 T0 = dt.datetime(2014, 3, 1, 9, 0, 0)
 
@@ -154,47 +156,71 @@ def test_watermarked_windows_close_behind_latest_sale(spark, tmp_path, feed_dir)
 
 def test_sessions_with_lateness_bound_emit_closed_sessions(spark, tmp_path, feed_dir):
     finish(spark, feed_dir)
-    out = feed.run_register_sessions(spark, feed_dir, str(tmp_path / "s"), str(tmp_path / "c"), 1, lateness="5 minutes")
+    out = feed.run_closed_sessions(spark, feed_dir, str(tmp_path / "s"), str(tmp_path / "c"), 1, lateness="5 minutes")
     got = sorted((r["register_id"], r["session_start"].minute, r["messages"]) for r in out.collect())
     # The watermark ends at 10:35, so only sessions ending by then are closed.
     assert got == [("R1", 0, 4), ("R2", 5, 2)]
 
 
-def test_upsert_moves_a_key_between_partitions(spark, tmp_path):
-    from pyspark.sql import types as T
-
-    from tillroll.streaming.common import upsert_by_key
+def test_messages_count_once_and_always_whatever_their_delay(spark, tmp_path):
+    # Made-up messages: 1 comes again four days later, and 4 arrives days behind the rest.
+    day = 24 * 60
+    src = str(tmp_path / "feed")
+    deliver(spark, src, [[msg(1, "R1", "a", 0, 0), msg(2, "R1", "b", 3 * day, 3 * day)],
+                         [msg(1, "R1", "a", 0, 4 * day), msg(3, "R1", "c", 4 * day, 4 * day)],
+                         [msg(4, "R1", "d", 1, 2)]])
 
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType()),
-                           T.StructField("part", T.StringType())])
-    path = str(tmp_path / "t")
-    first = spark.createDataFrame([("a", 1, "2014-02"), ("b", 2, "2014-02")], schema)
-    upsert_by_key(first.withColumn("moved", F.lit(None).cast("string")), path, ["k"], "part", schema, "moved")
-    second = spark.createDataFrame([("a", 3, "2014-01")], schema).withColumn("moved", F.lit("2014-02"))
-    upsert_by_key(second, path, ["k"], "part", schema, "moved")
-    again = spark.createDataFrame([("a", 3, "2014-01")], schema).withColumn("moved", F.lit("2014-02"))
-    upsert_by_key(again, path, ["k"], "part", schema, "moved")
-    got = sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v", "part").collect())
-    assert got == [("a", 3, "2014-01"), ("b", 2, "2014-02")]
+    def run(job, name):
+        return job(spark, src, str(tmp_path / name), str(tmp_path / f"{name}_checkpoint"), 1)
 
+    assert [tuple(r) for r in run(feed.run_item_running_totals, "items").collect()] == [("J1", 4, 4, 400)]
+    assert run(feed.run_hourly_category_sales, "hours").agg(F.sum("messages")).first()[0] == 4
+    assert run(feed.run_daily_item_upsert, "days").agg(F.sum("messages")).first()[0] == 4
+    assert sorted((r["receipt_id"], r["lines"]) for r in run(feed.run_receipt_totals, "receipts").collect()) == [
+        ("a", 1), ("b", 1), ("c", 1), ("d", 1)]
 
-def test_incremental_sessions_match_complete_mode(spark, tmp_path, feed_dir):
-    out, ckpt = str(tmp_path / "inc"), str(tmp_path / "c")
-    feed.run_register_sessions_incremental(spark, feed_dir, out, ckpt, 1)
-    finish(spark, feed_dir)
-    got = sorted(tuple(r) for r in feed.run_register_sessions_incremental(spark, feed_dir, out, ckpt, 1).collect())
-    want = sorted(tuple(r) for r in feed.run_register_sessions(spark, feed_dir, str(tmp_path / "s"),
-                                                                  str(tmp_path / "sc"), 1).collect())
-    assert got == want and len(got) == 3
 
-
-def test_replaying_a_session_batch_changes_nothing(spark, tmp_path):
-    messages, sessions = str(tmp_path / "m"), str(tmp_path / "s")
+def test_a_receipt_whose_lines_are_months_apart_is_one_row(spark, tmp_path):
+    src = str(tmp_path / "feed")
+    deliver(spark, src, [[msg(1, "R2", "a", 0, 0)], [msg(2, "R1", "a", -60 * 24 * 60, 1)]])
+    rows = feed.run_receipt_totals(spark, src, str(tmp_path / "r"), str(tmp_path / "c"), 1).collect()
+    assert [tuple(r) for r in rows] == [("a", "R1", 2, 2, 200, T0 - dt.timedelta(days=60), T0)]
+
+
+def test_sessions_of_batches_match_sessions_of_sorted_sales(spark, tmp_path):
+    # Random sale times, delivered out of order in five batches, against a plain loop.
+    rng = random.Random(7)
+    rows = [msg(i, rng.choice(["R1", "R2"]), "a", rng.randrange(0, 6000), i, price=i) for i in range(300)]
+    out = str(tmp_path / "out")
+    for i in range(5):
+        feed.apply_batch(spark.createDataFrame(rows[i::5], REGISTER_FEED_SCHEMA), i, out, feed.store_sale_runs)
+    want = []
+    for _, register, _, sold, _, *_, price, _, _ in sorted(rows, key=lambda r: (r[1], r[3])):
+        if want and want[-1][0] == register and sold - want[-1][2] <= dt.timedelta(minutes=30):
+            want[-1][2:] = [sold, want[-1][3] + 1, want[-1][4] + price]
+        else:
+            want.append([register, sold, sold, 1, price])
+    got = feed.join_runs(spark.read.parquet(f"{out}/result")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want)) and len(want) > 20
+
+
+@pytest.mark.parametrize("store", [feed.store_sale_runs, feed.store_item_totals, feed.store_hourly_sales,
+                                   feed.store_daily_items, feed.store_receipt_parts, feed.store_late_arrivals])
+def test_replaying_a_batch_leaves_the_stored_result(spark, tmp_path, store):
+    out = str(tmp_path / "out")
     batches = [spark.createDataFrame(rows, REGISTER_FEED_SCHEMA) for rows in BATCHES]
-    for i, b in enumerate(batches):
-        feed.sessions_batch(b, i, messages, sessions)
-    before = sorted(tuple(r) for r in spark.read.parquet(sessions).collect())
-    feed.sessions_batch(batches[2], 2, messages, sessions)
-    after = sorted(tuple(r) for r in spark.read.parquet(sessions).collect())
-    assert before == after
-    assert sorted((r[0], r[3]) for r in before) == [("R1", 4), ("R2", 1), ("R2", 2)]
+    for i, batch in enumerate(batches):
+        feed.apply_batch(batch, i, out, store)
+    before = sorted(map(str, spark.read.parquet(f"{out}/result").collect()))
+    feed.apply_batch(batches[2], 2, out, store)
+    assert before and before == sorted(map(str, spark.read.parquet(f"{out}/result").collect()))
+
+
+def test_messages_without_barcode_or_sale_time(spark, tmp_path):
+    # Made-up messages without a barcode; the last has no sale time either and comes twice.
+    bare = (9, "R1", "z", None, T0, None, None, None, 1, 100, None, None)
+    out = str(tmp_path / "out")
+    for i, rows in enumerate([[msg(1, "R1", "a", 0, 0, jan=None)], [msg(2, "R1", "a", 1, 1, jan=None), bare], [bare]]):
+        feed.apply_batch(spark.createDataFrame(rows, REGISTER_FEED_SCHEMA), i, out, feed.store_item_totals)
+    newest = newest_rows(spark.read.parquet(f"{out}/result"), ["jan_code"]).collect()
+    assert [(r["jan_code"], r["messages"], r["revenue"]) for r in newest] == [(None, 3, 300)]

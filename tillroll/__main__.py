@@ -48,9 +48,8 @@ STREAM_JOBS = {
     "hourly_watermarked": lambda spark, a: feed.run_watermarked_hourly_sales(
         spark, a.feed, a.output, a.checkpoint, a.max_files),
     "late": lambda spark, a: feed.run_late_arrivals(spark, a.feed, a.output, a.checkpoint, a.max_files),
-    "sessions": lambda spark, a: feed.run_register_sessions_incremental(
-        spark, a.feed, a.output, a.checkpoint, a.max_files),
-    "sessions_complete": lambda spark, a: feed.run_register_sessions(spark, a.feed, a.output, a.checkpoint, a.max_files),
+    "sessions": lambda spark, a: feed.run_register_sessions(spark, a.feed, a.output, a.checkpoint, a.max_files),
+    "sessions_closed": lambda spark, a: feed.run_closed_sessions(spark, a.feed, a.output, a.checkpoint, a.max_files),
     "receipts": lambda spark, a: feed.run_receipt_totals(spark, a.feed, a.output, a.checkpoint, a.max_files),
     "daily": lambda spark, a: feed.run_daily_item_upsert(spark, a.feed, a.output, a.checkpoint, a.max_files),
     "enrich": lambda spark, a: feed.run_enrich_with_master(

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.functions.fields import n_fields
 from tillroll.operators import cleaning
+from tillroll.schema import N_FIELDS
 from tillroll.session import work_dir
 from tillroll.sinks.reports import read_numbered_lines, write_numbered_lines
 from tillroll.sources.lines import number_lines, read_lines_table, with_line_blocks
@@ -21,6 +24,13 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     return number_lines(with_line_blocks(lines))
 
 
+def numbered_where(lines: DataFrame, wanted: Column) -> DataFrame:
+    """The lines that meet ``wanted``, with their numbers.  Every line is
+    counted, but only the wanted ones carry their text through the shuffle."""
+    carried = lines.withColumn("value", F.when(wanted, F.col("value")))
+    return numbered_lines(carried).where(F.col("value").isNotNull())
+
+
 def run_clean(spark: SparkSession, lines: DataFrame, output_path: str, reject_path: str) -> DataFrame:
     """Numbers every file's lines, drops lines under 20 fields (logging them
     with file, number and field count to ``reject_path``), folds white space in
@@ -55,7 +65,8 @@ def run_ingest(spark: SparkSession, lines: DataFrame, table_path: str, reject_pa
 def run_quarantine(spark: SparkSession, lines: DataFrame, quarantine_path: str) -> DataFrame:
     """Lines breaking a validation rule, with their text, written to
     ``quarantine_path``; returns source, line_no, n_fields, reason."""
-    cleaning.quarantine_lines(numbered_lines(lines)).write.mode("overwrite").parquet(quarantine_path)
+    bad = numbered_where(lines, cleaning.quarantine_reason().isNotNull())
+    cleaning.quarantine_lines(bad).write.mode("overwrite").parquet(quarantine_path)
     return spark.read.parquet(quarantine_path).select("source", "line_no", "n_fields", "reason")
 
 
@@ -74,7 +85,7 @@ def drop_incomplete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw lines too short to use: source, line_no, n_fields."""
-    return cleaning.reject_log(numbered_lines(lines_table(spark, tables_dir)))
+    return cleaning.reject_log(numbered_where(lines_table(spark, tables_dir), n_fields("value") < N_FIELDS))
 
 
 def clean_pos_files(spark: SparkSession, tables_dir: str) -> DataFrame:

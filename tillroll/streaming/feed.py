@@ -4,44 +4,38 @@ The feed is read as a stream in arrival order.  Delivery is at least once: a
 message (``msg_id``) can arrive again, identical but for a later
 ``arrived_at``, and counts once with the content of its first arrival.
 
-Two dedupe strategies are used, each where it is exact:
-
-* Aggregates that do not look at ``arrived_at`` drop repeats with
-  ``dropDuplicatesWithinWatermark`` over an arrival-time watermark, so dedupe
-  state is bounded by the redelivery horizon, then keep Spark state-store
-  aggregates (update mode) and upsert the changed rows into a table.
-* Results that need the first arrival itself (the landed message table and
-  late-arrival counts) use ``foreachBatch``: each batch keeps the earliest copy
-  per message, drops messages landed by earlier batches, and writes its rows
-  into a ``batch_id`` partition, so replaying a batch after a restart rewrites
-  the same partition.
+Every job first lands its batch.  The landed table holds each message once,
+however long after its first delivery it comes again, and only new messages go
+on.  What a job makes of them is written to the batch's own ``batch_id``
+partition.  No earlier row is ever replaced, so a crash loses nothing and a
+batch replayed after a restart changes nothing.
+
+Closed windows and closed sessions are the exception: they are final once the
+latest sale is a given time past them, keep Spark's state only until then, and
+leave out messages that come later.
 """
 
 from __future__ import annotations
 
-import datetime
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.master import sized_broadcast
 from tillroll.schema import REGISTER_FEED_SCHEMA
 from tillroll.streaming.common import (
+    add_by_key,
     as_instant,
     as_wall_clock,
-    key_bucket,
+    newest_rows,
     read_or_empty,
     run_to_end,
-    upsert_by_key,
     write_batch_partition,
 )
 
 FEED_COLUMNS = tuple(REGISTER_FEED_SCHEMA.fieldNames())
 
-# How long after its first arrival a message may be delivered again.
-REDELIVERY_HORIZON = "1 day"
-
 # Landed messages: the feed's columns plus the sale date and the batch that landed them.
 LANDED_SCHEMA = T.StructType(
     list(REGISTER_FEED_SCHEMA.fields)
@@ -54,18 +48,15 @@ LANDED_SCHEMA = T.StructType(
 
 
 def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder as a stream, with instant versions of its two times."""
+    """The feed folder as a stream, with an instant version of the sale time."""
     reader = spark.readStream.schema(REGISTER_FEED_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path).withColumn("_arrived_ts", as_instant("arrived_at")).withColumn(
-        "_sold_ts", as_instant("sold_at")
-    )
+    return reader.parquet(path).withColumn("_sold_ts", as_instant("sold_at"))
 
 
-def deduplicated(feed: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """One row per message, for jobs that do not need its arrival time."""
-    return feed.withWatermark("_arrived_ts", horizon).dropDuplicatesWithinWatermark(["msg_id"])
+def _month(day: str) -> F.Column:
+    return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit("undated"))
 
 
 # Landing: the exactly-once message table -------------------------------------
@@ -93,18 +84,19 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
     firsts = (
         first_arrivals(batch)
         .withColumn("sale_date", F.to_date("sold_at"))
-        .withColumn("sale_month", F.date_format("sold_at", "yyyy-MM"))
+        .withColumn("sale_month", _month("sold_at"))
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
         .persist()
     )
     days = firsts.select("sale_date", "sale_month").distinct().collect()
-    dates, months = sorted({r[0] for r in days}), sorted({r[1] for r in days})
+    dates, months = sorted({r[0] for r in days if r[0] is not None}), sorted({r[1] for r in days})
+    same_day = F.col("sale_date").isin(dates) | F.col("sale_date").isNull()
     earlier = (
         read_or_empty(spark, table_path, LANDED_SCHEMA)
-        .where(F.col("sale_month").isin(months) & F.col("sale_date").isin(dates) & (F.col("batch_id") < batch_id))
-        .select("sale_date", "msg_id")
+        .where(F.col("sale_month").isin(months) & same_day & (F.col("batch_id") < batch_id))
+        .select("msg_id")
     )
-    new = firsts.join(earlier, ["sale_date", "msg_id"], "left_anti").persist()
+    new = firsts.join(earlier, "msg_id", "left_anti").persist()
     ordered = new.repartitionByRange("sale_month", "sale_date", "msg_id").sortWithinPartitions(
         "sale_month", "sale_date", "msg_id"
     )
@@ -113,6 +105,11 @@ def land_batch(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
     return new
 
 
+def landed_messages(spark: SparkSession, table_path: str) -> DataFrame:
+    """The landed table with the feed's columns."""
+    return read_or_empty(spark, table_path, LANDED_SCHEMA).select(*FEED_COLUMNS)
+
+
 def land_feed(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
               max_files_per_trigger: int | None = None) -> None:
     """Lands every message of the feed once, resuming from ``checkpoint_path``."""
@@ -123,227 +120,260 @@ def land_feed(spark: SparkSession, feed_path: str, table_path: str, checkpoint_p
     run_to_end(feed.writeStream.foreachBatch(per_batch), checkpoint_path)
 
 
-def landed_messages(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landed table with the feed's columns."""
-    return read_or_empty(spark, table_path, LANDED_SCHEMA).select(*FEED_COLUMNS)
+# What a job stores for the new messages of a batch: (messages, batch_id, table_path).
+Store = Callable[[DataFrame, int, str], None]
+
 
+def apply_batch(batch: DataFrame, batch_id: int, out_root: str, store: Store) -> None:
+    """Lands a batch in ``out_root``/messages and stores what its new messages
+    give in ``out_root``/result."""
+    new = land_batch(batch, batch_id, f"{out_root}/messages")
+    try:
+        store(new, batch_id, f"{out_root}/result")
+    finally:
+        new.unpersist()
 
-# Late arrivals: per-batch deltas over landed messages ------------------------
 
-LATE_DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("register_id", T.StringType()),
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("late_messages", T.LongType()),
-        T.StructField("max_delay_s", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+def _run(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
+         max_files_per_trigger: int | None, store: Store, schema: str) -> DataFrame:
+    """Applies all waiting batches and returns the rows stored so far."""
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_batch(batch, batch_id, out_root, store)
+
+    feed = read_feed(spark, feed_path, max_files_per_trigger).select(*FEED_COLUMNS)
+    run_to_end(feed.writeStream.foreachBatch(per_batch), checkpoint_path)
+    return read_or_empty(spark, f"{out_root}/result", schema)
+
+
+def _store_rows(rows: DataFrame, batch_id: int, table_path: str) -> None:
+    write_batch_partition(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), table_path, ["batch_id"])
+
+
+# Results whose parts are put together when read --------------------------------
+
+LATE_SCHEMA = (
+    "register_id string, sale_date date, late_messages long, max_delay_s long, batch_id long"
 )
 
 
-def late_deltas(new_messages: DataFrame, batch_id: int, threshold_s: int = 3600) -> DataFrame:
-    """Per register and sale date, this batch's messages delayed more than
+def store_late_arrivals(messages: DataFrame, batch_id: int, table_path: str, threshold_s: int = 3600) -> None:
+    """Per register and sale date, the messages delayed more than
     ``threshold_s`` seconds and their largest delay in whole seconds."""
     delay_us = F.timestamp_diff("MICROSECOND", F.col("sold_at"), F.col("arrived_at"))
-    late = new_messages.withColumn("_delay_s", F.floor(delay_us / F.lit(1_000_000)).cast("long")).where(
+    late = messages.withColumn("_delay_s", F.floor(delay_us / F.lit(1_000_000)).cast("long")).where(
         delay_us > F.lit(threshold_s * 1_000_000)
     )
-    return late.groupBy("register_id", F.to_date("sold_at").alias("sale_date")).agg(
+    counted = late.groupBy("register_id", "sale_date").agg(
         F.count(F.lit(1)).alias("late_messages"), F.max("_delay_s").alias("max_delay_s")
-    ).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    )
+    _store_rows(counted, batch_id, table_path)
 
 
 def run_late_arrivals(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Lands the feed and keeps per-batch late-arrival deltas; returns the
-    totals per register and sale date."""
-    messages, deltas = f"{out_root}/messages", f"{out_root}/late_deltas"
+    """Messages that came more than an hour after their sale, per register and sale date."""
+    parts = _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store_late_arrivals, LATE_SCHEMA)
+    return parts.groupBy("register_id", "sale_date").agg(
+        F.sum("late_messages").alias("late_messages"), F.max("max_delay_s").alias("max_delay_s")
+    )
 
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        new = land_batch(batch, batch_id, messages)
-        write_batch_partition(late_deltas(new, batch_id), deltas, ["batch_id"])
-        new.unpersist()
 
-    feed = read_feed(spark, feed_path, max_files_per_trigger).select(*FEED_COLUMNS)
-    run_to_end(feed.writeStream.foreachBatch(per_batch), checkpoint_path)
-    return late_arrivals_table(spark, deltas)
+RECEIPT_SCHEMA = (
+    "receipt_id string, register_id string, lines long, units long, amount long, "
+    "first_sold_at timestamp_ntz, last_sold_at timestamp_ntz, batch_id long"
+)
 
 
-def late_arrivals_table(spark: SparkSession, deltas_path: str) -> DataFrame:
-    return read_or_empty(spark, deltas_path, LATE_DELTA_SCHEMA).groupBy("register_id", "sale_date").agg(
-        F.sum("late_messages").cast("long").alias("late_messages"), F.max("max_delay_s").alias("max_delay_s")
+def store_receipt_parts(messages: DataFrame, batch_id: int, table_path: str) -> None:
+    """What the batch's lines add to each receipt."""
+    parts = messages.groupBy("receipt_id").agg(
+        F.min("register_id").alias("register_id"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("item_count").cast("long")).alias("units"),
+        F.sum(F.col("total_price").cast("long")).alias("amount"),
+        F.min("sold_at").alias("first_sold_at"),
+        F.max("sold_at").alias("last_sold_at"),
     )
+    _store_rows(parts, batch_id, table_path)
 
 
-# Stateful aggregates upserted into tables ------------------------------------
-
-
-def _run_upserts(aggregated: DataFrame, table_path: str, checkpoint_path: str, keys: list[str],
-                 partition_col: str, schema: T.StructType, moved_from: str | None = None) -> None:
-    def per_batch(updates: DataFrame, batch_id: int) -> None:
-        upsert_by_key(updates, table_path, keys, partition_col, schema, moved_from)
+def run_receipt_totals(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Receipts assembled from their messages.  Receipts keep coming for ever,
+    so a batch writes only its own parts and never looks up earlier receipts."""
+    parts = _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store_receipt_parts,
+                 RECEIPT_SCHEMA)
+    return parts.groupBy("receipt_id").agg(
+        F.min("register_id").alias("register_id"),
+        F.sum("lines").alias("lines"),
+        F.sum("units").alias("units"),
+        F.sum("amount").alias("amount"),
+        F.min("first_sold_at").alias("first_sold_at"),
+        F.max("last_sold_at").alias("last_sold_at"),
+    )
 
-    run_to_end(aggregated.writeStream.outputMode("update").foreachBatch(per_batch), checkpoint_path)
 
+# Gap above which a register's next sale starts a new busy period; a gap of
+# exactly thirty minutes stays in the same period.
+SESSION_GAP = "30 minutes"
+SESSION_GAP_US = 30 * 60 * 1_000_000
 
-ITEM_TOTALS_SCHEMA = T.StructType(
-    [
-        T.StructField("jan_code", T.StringType()),
-        T.StructField("messages", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-        T.StructField("bucket", T.IntegerType()),
-    ]
+SESSION_SCHEMA = (
+    "register_id string, session_start timestamp_ntz, session_end timestamp_ntz, messages long, revenue long"
 )
 
 
-def item_running_totals(feed: DataFrame, buckets: int = 16) -> DataFrame:
-    """Streaming running totals per barcode (update mode rows)."""
-    totals = deduplicated(feed).groupBy("jan_code").agg(
+def sale_runs(messages: DataFrame) -> DataFrame:
+    """Sales of a register within the same half hour, which always belong to
+    one session.  A register has at most 48 a day, however many its sales."""
+    runs = messages.groupBy("register_id", F.window("sold_at", SESSION_GAP).alias("_half_hour")).agg(
+        F.min("sold_at").alias("session_start"),
+        F.max("sold_at").alias("session_end"),
         F.count(F.lit(1)).alias("messages"),
-        F.sum(F.col("item_count").cast("long")).alias("units"),
         F.sum(F.col("total_price").cast("long")).alias("revenue"),
     )
-    return totals.withColumn("bucket", key_bucket("jan_code", buckets))
+    return runs.drop("_half_hour")
 
 
-def run_item_running_totals(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    feed = read_feed(spark, feed_path, max_files_per_trigger)
-    _run_upserts(item_running_totals(feed), table_path, checkpoint_path, ["jan_code"], "bucket",
-                 ITEM_TOTALS_SCHEMA)
-    return read_or_empty(spark, table_path, ITEM_TOTALS_SCHEMA).drop("bucket")
-
-
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("category_name", T.StringType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("messages", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-        T.StructField("window_month", T.StringType()),
-    ]
-)
+def join_runs(runs: DataFrame) -> DataFrame:
+    """Sessions from runs of sales, which may overlap: a run that starts more
+    than the gap after all earlier ones ended begins a new session."""
+    order = Window.partitionBy("register_id").orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    gap = F.timestamp_diff("MICROSECOND", ended, F.col("session_start"))
+    starts = runs.withColumn("_new", F.when(gap.isNull() | (gap > SESSION_GAP_US), 1).otherwise(0))
+    numbered = starts.withColumn("_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("register_id", "_session").agg(
+        F.min("session_start").alias("session_start"),
+        F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages"),
+        F.sum("revenue").alias("revenue"),
+    ).drop("_session")
+
 
+def store_sale_runs(messages: DataFrame, batch_id: int, table_path: str) -> None:
+    _store_rows(sale_runs(messages), batch_id, table_path)
 
-def hourly_category_sales(feed: DataFrame) -> DataFrame:
-    """Per category and clock hour of sale time, counting late messages too:
-    no watermark on sale time, so every window stays open for updates."""
-    windowed = deduplicated(feed).groupBy("category_name", F.window("sold_at", "1 hour").alias("w")).agg(
+
+def run_register_sessions(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Busy periods of each register, counting every message however late."""
+    schema = f"{SESSION_SCHEMA}, batch_id long"
+    return join_runs(
+        _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store_sale_runs, schema)
+    )
+
+
+# Totals kept current by key -----------------------------------------------------
+
+
+def _sums(messages: DataFrame, *keys: F.Column | str) -> DataFrame:
+    return messages.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.col("item_count").cast("long")).alias("units"),
         F.sum(F.col("total_price").cast("long")).alias("revenue"),
     )
-    return windowed.select(
-        "category_name",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "messages",
-        "units",
-        "revenue",
-        F.date_format(F.col("w.start"), "yyyy-MM").alias("window_month"),
+
+
+ITEM_TOTALS_SCHEMA = "jan_code string, messages long, units long, revenue long, batch_id long"
+
+
+def store_item_totals(messages: DataFrame, batch_id: int, table_path: str) -> None:
+    """New totals of the barcodes that the batch sold."""
+    add_by_key(_sums(messages, "jan_code"), batch_id, table_path, ITEM_TOTALS_SCHEMA, ["jan_code"])
+
+
+def run_item_running_totals(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running totals per barcode."""
+    totals = _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store_item_totals,
+                  ITEM_TOTALS_SCHEMA)
+    return newest_rows(totals, ["jan_code"]).drop("batch_id")
+
+
+HOURLY_SCHEMA = (
+    "category_name string, window_start timestamp_ntz, window_end timestamp_ntz, "
+    "messages long, units long, revenue long, sale_month string, batch_id long"
+)
+HOURLY_KEYS = ["sale_month", "category_name", "window_start", "window_end"]
+
+
+def store_hourly_sales(messages: DataFrame, batch_id: int, table_path: str) -> None:
+    """New totals of the category hours that the batch reached, late ones included."""
+    hourly = _sums(messages, "category_name", F.window("sold_at", "1 hour").alias("w")).select(
+        "category_name", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "messages", "units", "revenue",
     )
+    add_by_key(hourly.withColumn("sale_month", _month("window_start")), batch_id, table_path, HOURLY_SCHEMA,
+               HOURLY_KEYS, "sale_month")
 
 
-def run_hourly_category_sales(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
+def run_hourly_category_sales(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
                               max_files_per_trigger: int | None = None) -> DataFrame:
-    feed = read_feed(spark, feed_path, max_files_per_trigger)
-    _run_upserts(hourly_category_sales(feed), table_path, checkpoint_path, ["category_name", "window_start"],
-                 "window_month", HOURLY_SCHEMA)
-    return read_or_empty(spark, table_path, HOURLY_SCHEMA).drop("window_month")
-
-
-RECEIPT_SCHEMA = T.StructType(
-    [
-        T.StructField("receipt_id", T.StringType()),
-        T.StructField("register_id", T.StringType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("amount", T.LongType()),
-        T.StructField("first_sold_at", T.TimestampNTZType()),
-        T.StructField("last_sold_at", T.TimestampNTZType()),
-        T.StructField("sale_month", T.StringType()),
-    ]
+    """Totals per category and clock hour of sale time, however late a message."""
+    totals = _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store_hourly_sales,
+                  HOURLY_SCHEMA)
+    return newest_rows(totals, HOURLY_KEYS).drop("sale_month", "batch_id")
+
+
+DAILY_ITEM_SCHEMA = (
+    "sale_date date, jan_code string, units long, revenue long, messages long, sale_month string, batch_id long"
 )
+DAILY_ITEM_KEYS = ["sale_month", "sale_date", "jan_code"]
 
 
-def receipt_totals(feed: DataFrame) -> DataFrame:
-    """Receipts assembled from their messages (update mode rows).
+def store_daily_items(messages: DataFrame, batch_id: int, table_path: str) -> None:
+    """New totals of the days and barcodes that the batch reached."""
+    add_by_key(_sums(messages, *DAILY_ITEM_KEYS), batch_id, table_path, DAILY_ITEM_SCHEMA, DAILY_ITEM_KEYS,
+               "sale_month")
 
-    Receipts keep arriving for ever, so their table is partitioned by the
-    month of the first sale time: a batch rewrites only the months it
-    touches.  A receipt's lines share its time, so a late line can move the
-    first sale time back by moments; ``_moved_from`` names the following
-    month, where an earlier row of a receipt on a month's last day may be."""
-    totals = deduplicated(feed).groupBy("receipt_id").agg(
-        F.min("register_id").alias("register_id"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum(F.col("item_count").cast("long")).alias("units"),
-        F.sum(F.col("total_price").cast("long")).alias("amount"),
-        F.min("sold_at").alias("first_sold_at"),
-        F.max("sold_at").alias("last_sold_at"),
-    )
-    return totals.withColumn("sale_month", F.date_format("first_sold_at", "yyyy-MM")).withColumn(
-        "_moved_from", F.date_format(F.date_add(F.to_date("first_sold_at"), 1), "yyyy-MM")
-    )
 
+def run_daily_item_upsert(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Units, revenue and messages per sale date and barcode."""
+    totals = _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store_daily_items,
+                  DAILY_ITEM_SCHEMA)
+    return newest_rows(totals, DAILY_ITEM_KEYS).select("sale_date", "jan_code", "units", "revenue", "messages")
 
-def run_receipt_totals(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    feed = read_feed(spark, feed_path, max_files_per_trigger)
-    _run_upserts(receipt_totals(feed), table_path, checkpoint_path, ["receipt_id"], "sale_month", RECEIPT_SCHEMA,
-                 moved_from="_moved_from")
-    return read_or_empty(spark, table_path, RECEIPT_SCHEMA).drop("sale_month")
 
+# Enrichment ---------------------------------------------------------------------
 
-DAILY_ITEM_SCHEMA = T.StructType(
-    [
-        T.StructField("sale_date", T.DateType()),
-        T.StructField("jan_code", T.StringType()),
-        T.StructField("units", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-        T.StructField("messages", T.LongType()),
-        T.StructField("sale_month", T.StringType()),
-    ]
+ENRICHED_SCHEMA = (
+    "msg_id long, jan_code string, master_category string, list_price int, price_gap long, batch_id long"
 )
 
 
-def daily_item_totals(feed: DataFrame) -> DataFrame:
-    """Units, revenue and messages per sale date and barcode (update mode rows)."""
-    daily = deduplicated(feed).groupBy(F.to_date("sold_at").alias("sale_date"), "jan_code").agg(
-        F.sum(F.col("item_count").cast("long")).alias("units"),
-        F.sum(F.col("total_price").cast("long")).alias("revenue"),
-        F.count(F.lit(1)).alias("messages"),
+def enrich_with_master(messages: DataFrame, products: DataFrame) -> DataFrame:
+    """Each message with its master category and list price (NULL when the
+    barcode is unknown) and the gap between amount and count x list price."""
+    master = products.select("jan_code", F.col("category_name").alias("master_category"), "list_price")
+    gap = F.col("total_price").cast("long") - F.col("item_count").cast("long") * F.col("list_price").cast("long")
+    return messages.join(master, "jan_code", "left").select(
+        "msg_id", "jan_code", "master_category", "list_price", gap.alias("price_gap")
     )
-    return daily.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM"))
 
 
-def run_daily_item_upsert(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keeps the daily table (partitioned by sale month) current by merging
-    each batch's changed rows by (sale_date, jan_code); a replayed batch
-    merges the same totals again."""
-    feed = read_feed(spark, feed_path, max_files_per_trigger)
-    _run_upserts(daily_item_totals(feed), table_path, checkpoint_path, ["sale_date", "jan_code"], "sale_month",
-                 DAILY_ITEM_SCHEMA)
-    return read_or_empty(spark, table_path, DAILY_ITEM_SCHEMA).select("sale_date", "jan_code", "units", "revenue",
-                                                                       "messages")
+def run_enrich_with_master(spark: SparkSession, feed_path: str, products: DataFrame, out_root: str,
+                           checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    def store(messages: DataFrame, batch_id: int, table_path: str) -> None:
+        _store_rows(enrich_with_master(messages, products), batch_id, table_path)
+
+    return _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger, store, ENRICHED_SCHEMA).drop(
+        "batch_id"
+    )
 
 
-# Watermarked windows, sessions and enrichment ---------------------------------
+# Results that close behind the latest sale ---------------------------------------
+
+
+def _on_time(feed: DataFrame, lateness: str) -> DataFrame:
+    return feed.withWatermark("_sold_ts", lateness).dropDuplicatesWithinWatermark(["msg_id"])
 
 
 def watermarked_hourly_sales(feed: DataFrame, delay: str = "2 hours") -> DataFrame:
     """Hourly category revenue whose windows close ``delay`` behind the latest
     sale time seen; messages for closed windows are dropped.  Append mode."""
-    on_time = feed.withWatermark("_sold_ts", delay).dropDuplicatesWithinWatermark(["msg_id"])
-    windowed = on_time.groupBy("category_name", F.window("_sold_ts", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.col("item_count").cast("long")).alias("units"),
-        F.sum(F.col("total_price").cast("long")).alias("revenue"),
-    )
+    windowed = _sums(_on_time(feed, delay), "category_name", F.window("_sold_ts", "1 hour").alias("w"))
     return windowed.select(
         "category_name",
         as_wall_clock("w.start").alias("window_start"),
@@ -363,194 +393,22 @@ def run_watermarked_hourly_sales(spark: SparkSession, feed_path: str, out_path:
     return spark.read.parquet(out_path)
 
 
-# Gap above which a register's next sale starts a new busy period; a gap of
-# exactly thirty minutes stays in the same period.
-SESSION_GAP = "30 minutes"
-
-SESSION_SCHEMA = T.StructType(
-    [
-        T.StructField("register_id", T.StringType()),
-        T.StructField("session_start", T.TimestampNTZType()),
-        T.StructField("session_end", T.TimestampNTZType()),
-        T.StructField("messages", T.LongType()),
-        T.StructField("revenue", T.LongType()),
-    ]
-)
-
-
-def register_sessions(feed: DataFrame, lateness: str | None = None) -> DataFrame:
-    """Busy periods per register from session windows over sale time.
-
-    Without ``lateness`` every message counts however late, sessions can
-    merge at any time, and the result must run in complete mode.  With a
-    lateness bound the watermark trails the latest sale by that much, a
-    session is final once the watermark passes its end, and the job runs in
-    append mode with bounded state; messages later than the bound are dropped.
-    """
-    if lateness is None:
-        source, event_time = deduplicated(feed), "sold_at"
-    else:
-        source = feed.withWatermark("_sold_ts", lateness).dropDuplicatesWithinWatermark(["msg_id"])
-        event_time = "_sold_ts"
-    sessions = source.groupBy("register_id", F.session_window(event_time, SESSION_GAP).alias("s")).agg(
-        F.min("sold_at").alias("session_start"),
-        F.max("sold_at").alias("session_end"),
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.col("total_price").cast("long")).alias("revenue"),
-    )
-    return sessions.select("register_id", "session_start", "session_end", "messages", "revenue")
-
-
-def run_register_sessions(spark: SparkSession, feed_path: str, table_path: str, checkpoint_path: str,
-                          max_files_per_trigger: int | None = None, lateness: str | None = None) -> DataFrame:
-    """Without ``lateness``, late sales can merge sessions, so the job runs in
-    complete mode and each batch replaces the session table (a replay writes
-    the same table).  With ``lateness``, closed sessions are appended to a
-    Parquet sink, which commits each batch exactly once."""
-    feed = read_feed(spark, feed_path, max_files_per_trigger)
-    sessions = register_sessions(feed, lateness)
-    if lateness is not None:
-        writer = sessions.writeStream.outputMode("append").format("parquet").option("path", table_path)
-        run_to_end(writer, checkpoint_path)
-        return read_or_empty(spark, table_path, SESSION_SCHEMA)
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
-
-    run_to_end(sessions.writeStream.outputMode("complete").foreachBatch(per_batch), checkpoint_path)
-    return read_or_empty(spark, table_path, SESSION_SCHEMA)
-
-
-# Sessions kept exactly with bounded work per batch ----------------------------
-
-SESSION_TABLE_SCHEMA = T.StructType(list(SESSION_SCHEMA.fields) + [T.StructField("end_month", T.StringType())])
-SESSION_GAP_US = 30 * 60 * 1_000_000
-
-
-def sessions_from_messages(messages: DataFrame, gap_us: int = SESSION_GAP_US) -> DataFrame:
-    """Sessions of each register from its messages: a gap above ``gap_us``
-    microseconds between consecutive sales starts a new one."""
-    order = Window.partitionBy("register_id").orderBy("sold_at", "msg_id")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("sold_at").over(order), F.col("sold_at"))
-    starts = messages.withColumn("_new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    sessions = numbered.groupBy("register_id", "_session").agg(
+def closed_sessions(feed: DataFrame, lateness: str) -> DataFrame:
+    """Busy periods that no sale within ``lateness`` of the latest can change.
+    Messages later than that are dropped.  Append mode."""
+    sessions = _on_time(feed, lateness).groupBy("register_id", F.session_window("_sold_ts", SESSION_GAP).alias("_w")).agg(
         F.min("sold_at").alias("session_start"),
         F.max("sold_at").alias("session_end"),
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.col("total_price").cast("long")).alias("revenue"),
     )
-    return sessions.select(*SESSION_SCHEMA.fieldNames()).withColumn(
-        "end_month", F.date_format("session_end", "yyyy-MM")
-    )
+    return sessions.drop("_w")
 
 
-def sessions_batch(batch: DataFrame, batch_id: int, messages_path: str, sessions_path: str,
-                   gap_us: int = SESSION_GAP_US) -> None:
-    """Lands a batch and updates the stored sessions it can affect.
-
-    For each register the batch's sales span [lo, hi]; stored sessions within
-    the gap of that span are affected.  The span grows to cover them, the
-    sessions inside it are recomputed from the landed messages and replace
-    the affected ones.  Sessions are partitioned by the month they end in, so
-    only months from the earliest new sale onwards are read; the work per
-    batch follows how late its messages are, not the length of the feed.
-    """
-    from tillroll.sinks.reports import clear_partitions
-
-    spark = batch.sparkSession
-    new = land_batch(batch, batch_id, messages_path)
-    kept_frames = [new]
-
-    def keep(df: DataFrame) -> DataFrame:
-        kept_frames.append(df.persist())
-        return df
-
-    try:
-        points = keep(new.groupBy("register_id").agg(F.min("sold_at").alias("_lo"), F.max("sold_at").alias("_hi")))
-        earliest = points.agg(F.min("_lo")).first()[0]
-        if earliest is None:
-            return
-        gap_delta = datetime.timedelta(microseconds=gap_us)
-        gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(gap_us / 1_000_000))
-        stored = read_or_empty(spark, sessions_path, SESSION_TABLE_SCHEMA).where(
-            F.col("end_month") >= (earliest - gap_delta).strftime("%Y-%m")
-        )
-        affected = keep(
-            stored.join(sized_broadcast(points), "register_id")
-            .where((F.col("session_end") >= F.col("_lo") - gap) & (F.col("session_start") <= F.col("_hi") + gap))
-            .select(*SESSION_TABLE_SCHEMA.fieldNames())
-        )
-        widened = affected.groupBy("register_id").agg(
-            F.min("session_start").alias("_a_lo"), F.max("session_end").alias("_a_hi")
-        )
-        spans = keep(
-            points.join(widened, "register_id", "left").select(
-                "register_id",
-                F.least("_lo", F.coalesce("_a_lo", "_lo")).alias("_from"),
-                F.greatest("_hi", F.coalesce("_a_hi", "_hi")).alias("_to"),
-            )
-        )
-        span_start = spans.agg(F.min("_from")).first()[0]
-        landed = read_or_empty(spark, messages_path, LANDED_SCHEMA).where(
-            (F.col("sale_month") >= span_start.strftime("%Y-%m"))
-            & (F.col("sale_date") >= span_start.date())
-            & (F.col("batch_id") <= batch_id)
-        )
-        inside = landed.join(sized_broadcast(spans), "register_id").where(
-            F.col("sold_at").between(F.col("_from"), F.col("_to"))
-        )
-        recomputed = keep(sessions_from_messages(inside.select(*FEED_COLUMNS), gap_us))
-        months = {
-            r[0]
-            for r in affected.select("end_month").unionByName(recomputed.select("end_month")).distinct().collect()
-        }
-        current = stored.where(F.col("end_month").isin(sorted(months)))
-        kept = current.join(affected.select("register_id", "session_start"), ["register_id", "session_start"],
-                            "left_anti")
-        merged = kept.unionByName(recomputed).checkpoint()
-        write_batch_partition(
-            merged.repartitionByRange("end_month", "register_id", "session_start"), sessions_path, ["end_month"]
-        )
-        emptied = months - {r[0] for r in merged.select("end_month").distinct().collect()}
-        clear_partitions(spark, sessions_path, SESSION_SCHEMA, ["end_month"], [(m,) for m in sorted(emptied)])
-    finally:
-        for df in kept_frames:
-            df.unpersist()
-
-
-def run_register_sessions_incremental(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str,
-                                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Busy periods of every register kept exactly, counting every message
-    however late, without streaming state: see :func:`sessions_batch`."""
-    messages, sessions = f"{out_root}/messages", f"{out_root}/sessions"
-
-    def per_batch(batch: DataFrame, batch_id: int) -> None:
-        sessions_batch(batch, batch_id, messages, sessions)
-
-    feed = read_feed(spark, feed_path, max_files_per_trigger).select(*FEED_COLUMNS)
-    run_to_end(feed.writeStream.foreachBatch(per_batch), checkpoint_path)
-    return read_or_empty(spark, sessions, SESSION_TABLE_SCHEMA).select(*SESSION_SCHEMA.fieldNames())
-
-
-def enrich_with_master(feed: DataFrame, products: DataFrame) -> DataFrame:
-    """Each message with its master category and list price (NULL when the
-    barcode is unknown) and the gap between amount and count x list price."""
-    master = sized_broadcast(
-        products.select("jan_code", F.col("category_name").alias("master_category"), "list_price")
-    )
-    joined = deduplicated(feed).join(master, "jan_code", "left")
-    gap = F.col("total_price").cast("long") - F.col("item_count").cast("long") * F.col("list_price").cast("long")
-    return joined.select("msg_id", "jan_code", "master_category", "list_price", gap.alias("price_gap"))
-
-
-def run_enrich_with_master(spark: SparkSession, feed_path: str, products: DataFrame, out_path: str,
-                           checkpoint_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def run_closed_sessions(spark: SparkSession, feed_path: str, out_path: str, checkpoint_path: str,
+                        max_files_per_trigger: int | None = None, lateness: str = "4 days") -> DataFrame:
+    """Closed sessions go to a Parquet sink, which commits each batch exactly once."""
     feed = read_feed(spark, feed_path, max_files_per_trigger)
-    writer = enrich_with_master(feed, products).writeStream.outputMode("append").format("parquet").option(
-        "path", out_path
-    )
+    writer = closed_sessions(feed, lateness).writeStream.outputMode("append").format("parquet").option("path", out_path)
     run_to_end(writer, checkpoint_path)
-    return spark.read.parquet(out_path)
+    return read_or_empty(spark, out_path, SESSION_SCHEMA)
