@@ -32,6 +32,7 @@ FAMILIES = {
 }
 _BUCKETS = 4096
 _SLICE = 1 << 22  # bytes described at once
+_ROWS = 1000  # texts described at once
 
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[65:91] += 32
@@ -140,8 +141,10 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> Languag
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features = [x.tobytes() for x in text_features(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(features, pa.binary())], ["lang", "features"])
+            for first in range(0, len(batch), _ROWS):
+                part = batch.slice(first, _ROWS)
+                features = [x.tobytes() for x in text_features(part.column(0))]
+                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(features, pa.binary())], ["lang", "features"])
 
     sample = rows.where(chosen).select("text", "lang").mapInArrow(describe, "lang string, features binary").toArrow()
     if not len(sample):
@@ -168,8 +171,8 @@ def predict_language(documents: DataFrame, model: LanguageModel | None) -> DataF
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first in range(0, len(batch), 1000):
-                part = batch.slice(first, 1000)
+            for first in range(0, len(batch), _ROWS):
+                part = batch.slice(first, _ROWS)
                 found, score = model.predict(text_features(part.column(place)))
                 columns = [*part.columns, pa.array(found, pa.string()), pa.array(score, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, names)

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 MARKER = "▁"
 _CHUNKS = re.compile(" *[^ ]+| +")
 _TABLE_ROWS = 250_000  # distinct chunks held at once; a fuller table starts anew
+_TABLE_CHARS = 4_000_000  # and their characters, as a text without spaces is one chunk
 _SLICE_CHARS = 1_000_000  # text encoded at once
 
 
@@ -36,6 +37,7 @@ class ChunkTable:
 
     def _clear(self) -> None:
         self.rows: dict[str, int] = {}
+        self.chars = 0
         self.ids = np.zeros(0, dtype=np.int32)
         self.starts = np.zeros(1, dtype=np.int64)
         self.decoded: list[str] = []
@@ -45,6 +47,7 @@ class ChunkTable:
         # chunk's first space.  A lone space is therefore "", which it would skip.
         lone = [self.model.piece_to_id(MARKER)]
         ids = [x if c else lone for c, x in zip(chunks, self.model.encode(chunks, num_threads=1), strict=True)]
+        self.chars += sum(map(len, chunks))
         self.rows.update(zip(chunks, range(len(self.rows), len(self.rows) + len(chunks)), strict=True))
         # Most chunks decode to themselves and share one string.
         self.decoded += [c if c == d else d for c, d in zip(chunks, self.model.decode(ids, num_threads=1), strict=True)]
@@ -65,7 +68,7 @@ class ChunkTable:
 
     def look_up(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[list[str]]]:
         """Ids of all texts, the offsets of each text in them, and the texts' chunks."""
-        if len(self.rows) > _TABLE_ROWS:
+        if len(self.rows) > _TABLE_ROWS or self.chars > _TABLE_CHARS:
             self._clear()
         chunked = [self.chunks(t) for t in texts]
         new = {c for chunks in chunked for c in chunks} - self.rows.keys()
