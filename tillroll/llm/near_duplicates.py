@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -183,7 +183,7 @@ def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
 
     def hold(key: tuple, part: pa.Table) -> pa.Table:
         ids, group, size = (part[c].to_numpy() for c in ("doc_id", "group", "n_shingles"))
-        left, right = np.flatnonzero(part["left"].to_numpy()), np.flatnonzero(~part["left"].to_numpy())
+        left, right = (np.flatnonzero(part[c].to_numpy()) for c in ("left", "right"))
         registers = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         bands = band_hashes(registers)
         sets = shingle_sets(part["text"].combine_chunks())
@@ -205,11 +205,19 @@ def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
 
     blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
     every = F.sequence(F.lit(0), blocks - 1)
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+
+    def cell(i: Column, j: Column, left: bool, right: Column) -> Column:
+        return F.struct(i.alias("i"), j.alias("j"), F.lit(left).alias("left"), right.alias("right"))
+
+    # Block i's strays are held against all of block j; a stray's own cell has it once, for both sides.
+    own = F.col("own")
+    rights = F.transform(every, lambda i: cell(i, own, False, F.lit(True)))
+    lefts = F.transform(every, lambda j: cell(own, j, True, j == own))
+    cells = F.when(F.col("stray"), F.concat(lefts, F.filter(rights, lambda x: x["i"] != own))).otherwise(rights)
     columns = ["band", "doc_id", "group", "n_shingles", "registers", "text"]
-    lefts = rows.where("stray").select(*columns, F.lit(True).alias("left"), F.col("block").alias("i"), F.explode(every).alias("j"))
-    rights = rows.select(*columns, F.lit(False).alias("left"), F.explode(every).alias("i"), F.col("block").alias("j"))
-    return lefts.unionByName(rights).groupBy("band", "i", "j").applyInArrow(hold, "a long, b long")
+    sent = rows.select(*columns, F.explode(cells).alias("cell")).select(*columns, "cell.*")
+    return sent.groupBy("band", "i", "j").applyInArrow(hold, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -292,8 +300,8 @@ def near_duplicates(documents: DataFrame, percent: int = 75) -> DataFrame:
     across = across.select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct()
     links = links.unionByName(_confirmed(_possible(across, chosen, percent), texts, percent))
     large = mixed.where(F.col("texts") > SMALL_BAND)
-    large = large.join(chosen.select("doc_id", "n_shingles", "registers"), "doc_id")
-    large = large.join(_texts_of(large.select("doc_id"), texts), "doc_id")
+    compared = _texts_of(large.select("doc_id"), texts).join(chosen.select("doc_id", "n_shingles", "registers"), "doc_id")
+    large = large.join(stored(compared, "texts_of_large_bands"), "doc_id")
     links = links.unionByName(_linked_in_blocks(large, percent))
 
     groups = stored(
