@@ -142,3 +142,19 @@ def test_numbering_of_a_text_file_read_in_many_splits(spark, tmp_path):
     want = {("big.csv", i + 1): v for i, v in enumerate(lines)}
     want.update({("small.csv", 1): "a", ("small.csv", 2): "b"})
     assert got == want
+
+
+def test_text_files_and_lines_table_clean_alike(spark, tmp_path):
+    files = {"a/201401.csv": [FULL, "", "x,y", FULL.replace("2014,01", "2014,02")], "b/201402.csv": ["short", FULL]}
+    for name, values in files.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True)
+        path.write_text("".join(v + "\n" for v in values), encoding="utf-8")
+    found = []
+    for i, lines in enumerate((lines_df(spark, files), read_text_lines(spark, str(tmp_path / "in")))):
+        out = str(tmp_path / f"out{i}")
+        cleaned = run_clean(spark, lines, f"{out}/lines", f"{out}/rejects")
+        typed = run_ingest(spark, lines, f"{out}/pos", f"{out}/pos_rejects")
+        frames = (cleaned, typed, *(spark.read.parquet(f"{out}/{r}") for r in ("rejects", "pos_rejects")))
+        found.append([sorted(map(str, df.collect())) for df in frames])
+    assert found[0] == found[1] and [len(rows) for rows in found[0]] == [3, 3, 3, 3]

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from tillroll.operators import master, reports, sales
+from tillroll.plans import line_jobs
 from tillroll.sources.pos import read_table
 
 
@@ -53,16 +54,17 @@ def test_no_python_in_record_aggregates(records, fn):
     assert "Python" not in plan_of(fn(records))
 
 
-def test_broadcast_falls_back_above_the_row_bound(spark):
-    big = spark.range(100).withColumnRenamed("id", "k")
-    small = spark.range(3).withColumnRenamed("id", "k")
+def test_a_large_master_is_not_broadcast(spark, small_dir, records):
+    products = read_table(spark, small_dir, "products")
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "100")
     try:
-        within = big.join(master.sized_broadcast(small, max_rows=3), "k")
-        beyond = big.join(master.sized_broadcast(small, max_rows=2), "k")
-        assert "BroadcastHashJoin" in plan_of(within)
-        assert "BroadcastHashJoin" not in plan_of(beyond)
-        assert within.count() == beyond.count() == 3
+        assert "BroadcastHashJoin" not in plan_of(master.price_vs_list_audit(records, products))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("job", [line_jobs.reject_log, line_jobs.misfiled_lines])
+def test_only_wanted_lines_carry_their_text(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" in plan.split("Window", 1)[1]

@@ -2,8 +2,8 @@
 
     python -m tillroll report --input FILES --output DIR [--kind hour] [--quarantine DIR]
     python -m tillroll report --table POS_TABLE --output DIR [--kind age]
-    python -m tillroll clean  --lines LINES.parquet --output DIR --rejects DIR
-    python -m tillroll ingest --lines LINES.parquet --table DIR --rejects DIR
+    python -m tillroll clean  (--input FILES | --lines LINES.parquet) --output DIR --rejects DIR
+    python -m tillroll ingest (--input FILES | --lines LINES.parquet) --table DIR --rejects DIR
     python -m tillroll files  --input FILES --table DIR --rejects DIR --checkpoint DIR
     python -m tillroll master --master DIR --changes CHANGES.parquet
     python -m tillroll result NAME --tables DIR --output DIR
@@ -21,9 +21,12 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from tillroll.plans import line_jobs, master_jobs, record_jobs, report_jobs
 from tillroll.schema import DEFAULT_CATEGORIES
 from tillroll.session import build_session
+from tillroll.sources.lines import read_lines_table, read_text_lines
 from tillroll.streaming import feed, files
 
 
@@ -57,6 +60,16 @@ STREAM_JOBS = {
 }
 
 
+def add_line_source(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--input", help="folder or glob of register files")
+    source.add_argument("--lines", help="Parquet table of lines: source, byte_offset, value")
+
+
+def read_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_text_lines(spark, args.input) if args.input else read_lines_table(spark, args.lines)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tillroll")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -73,12 +86,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--file-glob")
 
     p = sub.add_parser("clean", help="number, clean and write register lines")
-    p.add_argument("--lines", required=True)
+    add_line_source(p)
     p.add_argument("--output", required=True)
     p.add_argument("--rejects", required=True)
 
     p = sub.add_parser("ingest", help="typed sales table from register lines")
-    p.add_argument("--lines", required=True)
+    add_line_source(p)
     p.add_argument("--table", required=True)
     p.add_argument("--rejects", required=True)
 
@@ -123,9 +136,9 @@ def main(argv: list[str] | None = None) -> int:
             report_jobs.run_sales_report(spark, args.input, args.output, args.kind, categories, args.quarantine,
                                          file_glob=args.file_glob)
     elif args.command == "clean":
-        line_jobs.run_clean(spark, spark.read.parquet(args.lines), args.output, args.rejects)
+        line_jobs.run_clean(spark, read_lines(spark, args), args.output, args.rejects)
     elif args.command == "ingest":
-        line_jobs.run_ingest(spark, spark.read.parquet(args.lines), args.table, args.rejects)
+        line_jobs.run_ingest(spark, read_lines(spark, args), args.table, args.rejects)
     elif args.command == "files":
         files.run_incremental_ingest(spark, args.input, args.table, args.rejects, args.checkpoint, args.max_files)
     elif args.command == "master":

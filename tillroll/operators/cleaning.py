@@ -110,28 +110,30 @@ def adjacent_duplicates(numbered: DataFrame) -> DataFrame:
     return both.where(F.col("_prev").isNotNull() & (F.col("value") == F.col("_prev"))).select("source", "line_no", "value")
 
 
-def misfiled_lines(numbered: DataFrame) -> DataFrame:
-    """Well-formed lines whose sale year and month differ from their file's
-    month (files are named ``<...>/<yyyymm>.csv``)."""
-    fields = line_fields("value")
-    year_text = field(fields, field_index("year"))
-    month_text = field(fields, field_index("month"))
+def _sale_year_month(value: str) -> tuple[F.Column, F.Column]:
+    """Year and month text of a line."""
+    fields = line_fields(value)
+    return field(fields, field_index("year")), field(fields, field_index("month"))
+
+
+def is_misfiled(source: str = "source", value: str = "value") -> F.Column:
+    """Whether a line is well-formed and its sale year and month differ from its
+    file's month (files are named ``<...>/<yyyymm>.csv``)."""
+    year, month = _sale_year_month(value)
     digits = r"^[0-9]+\z"
-    file_month = F.regexp_extract("source", r"([0-9]{6})\.csv$", 1)
-    sale_year = year_text.try_cast("int")
-    sale_month = month_text.try_cast("int")
-    out = numbered.where(
-        (n_fields("value") >= N_FIELDS) & year_text.rlike(digits) & month_text.rlike(digits)
-    ).select(
-        "source",
-        "line_no",
-        sale_year.alias("sale_year"),
-        sale_month.alias("sale_month"),
-        F.substring(file_month, 1, 4).cast("int").alias("_file_year"),
-        F.substring(file_month, 5, 2).cast("int").alias("_file_month"),
+    file_month = F.regexp_extract(source, r"([0-9]{6})\.csv$", 1)
+    differs = (year.try_cast("int") != F.substring(file_month, 1, 4).try_cast("int")) | (
+        month.try_cast("int") != F.substring(file_month, 5, 2).try_cast("int")
+    )
+    return (n_fields(value) >= N_FIELDS) & year.rlike(digits) & month.rlike(digits) & differs
+
+
+def misfiled_lines(numbered: DataFrame) -> DataFrame:
+    """Misfiled lines (see :func:`is_misfiled`): source, line_no, sale_year, sale_month."""
+    year, month = _sale_year_month("value")
+    return numbered.where(is_misfiled()).select(
+        "source", "line_no", year.try_cast("int").alias("sale_year"), month.try_cast("int").alias("sale_month")
     )
-    differs = (F.col("sale_year") != F.col("_file_year")) | (F.col("sale_month") != F.col("_file_month"))
-    return out.where((F.col("_file_year").isNotNull()) & differs).drop("_file_year", "_file_month")
 
 
 def normalize_item_names(records: DataFrame) -> DataFrame:

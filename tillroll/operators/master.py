@@ -1,8 +1,8 @@
 """Product master data: applying its change feed and auditing sales against it.
 
-The master holds one row per barcode and does not grow with sales, so joins
-against it broadcast it, after checking that it really is small; past the
-bound the join falls back to a shuffle join.
+The master holds one row per barcode and does not grow with sales.  Joins
+against it carry no hint: Spark broadcasts it while its size in bytes is below
+``spark.sql.autoBroadcastJoinThreshold``, and shuffles it beyond.
 """
 
 from __future__ import annotations
@@ -14,15 +14,6 @@ from pyspark.sql import functions as F
 MASTER_ATTRS = ("item_name", "maker", "category_name", "list_price")
 MASTER_COLUMNS = ("jan_code", *MASTER_ATTRS)
 
-# Largest master, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows,
-    otherwise unchanged so the planner picks a shuffle join."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
 
 def _events(products: DataFrame, changes: DataFrame) -> DataFrame:
     """The master as initial inserts followed by each distinct change.
@@ -77,7 +68,7 @@ def product_history(products: DataFrame, changes: DataFrame) -> DataFrame:
 
 def price_vs_list_audit(records: DataFrame, products: DataFrame) -> DataFrame:
     """Barcodes sold at a unit price other than the master's list price."""
-    master = sized_broadcast(products.select("jan_code", "list_price"))
+    master = products.select("jan_code", "list_price")
     priced = records.where(F.col("unit_price").isNotNull()).select("jan_code", "unit_price").join(master, "jan_code")
     grouped = priced.groupBy("jan_code", "list_price").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -90,7 +81,7 @@ def price_vs_list_audit(records: DataFrame, products: DataFrame) -> DataFrame:
 
 def unknown_barcode_sales(records: DataFrame, products: DataFrame) -> DataFrame:
     """Sales of barcodes missing from the master."""
-    master = sized_broadcast(products.select("jan_code"))
+    master = products.select("jan_code")
     unknown = records.join(master, "jan_code", "left_anti")
     return unknown.groupBy("jan_code").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.col("total_price").cast("long")).alias("revenue")
@@ -99,7 +90,7 @@ def unknown_barcode_sales(records: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_mismatch_lines(records: DataFrame, products: DataFrame) -> DataFrame:
     """Lines whose category differs from the master's category for the barcode."""
-    master = sized_broadcast(products.select("jan_code", F.col("category_name").alias("master_category")))
+    master = products.select("jan_code", F.col("category_name").alias("master_category"))
     joined = records.select("jan_code", F.col("category_name").alias("line_category")).join(master, "jan_code")
     differs = joined.where(~F.col("line_category").eqNullSafe(F.col("master_category")))
     return differs.groupBy("jan_code", "line_category", "master_category").agg(F.count(F.lit(1)).alias("lines"))

@@ -1,8 +1,11 @@
-"""Jobs over the raw lines table (``pos_lines``: source, byte_offset, value)."""
+"""Jobs over raw register lines.
+
+Lines come from a lines table (source, byte_offset, value) or straight from
+text files, as :func:`tillroll.sources.lines.read_text_lines` returns them.
+"""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +23,8 @@ def lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numbered_lines(lines: DataFrame) -> DataFrame:
-    """Lines table with ``line_no`` (and the numbering's ``_block``/``_pos``)."""
-    return number_lines(with_line_blocks(lines))
+    """Lines with ``line_no`` (and the numbering's ``_block``/``_pos``)."""
+    return number_lines(lines if "_block" in lines.columns else with_line_blocks(lines))
 
 
 def numbered_where(lines: DataFrame, wanted: Column) -> DataFrame:
@@ -37,28 +40,19 @@ def run_clean(spark: SparkSession, lines: DataFrame, output_path: str, reject_pa
     item names and writes ``line_no<TAB>value`` per file to ``output_path``,
     replacing earlier output.  Returns source, line_no, value read back.
 
-    Both outputs need the numbered lines, so they are kept in memory and on
-    local disk between the two writes instead of being numbered twice; the
-    numbering is deterministic, so a lost block is simply recomputed."""
-    numbered = numbered_lines(lines).select("source", "line_no", "value").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_numbered_lines(cleaning.clean_lines(numbered), output_path)
-        cleaning.reject_log(numbered).write.mode("overwrite").parquet(reject_path)
-    finally:
-        numbered.unpersist()
+    Each output numbers the lines anew and carries only its own lines' text."""
+    short = n_fields("value") < N_FIELDS
+    write_numbered_lines(cleaning.clean_lines(numbered_where(lines, ~short)), output_path)
+    cleaning.reject_log(numbered_where(lines, short)).write.mode("overwrite").parquet(reject_path)
     return read_numbered_lines(spark, output_path)
 
 
 def run_ingest(spark: SparkSession, lines: DataFrame, table_path: str, reject_path: str) -> DataFrame:
     """Typed 20-column table with source and line_no written as Parquet; lines
-    under 20 fields go to a reject table.  Returns the typed table.  The
-    numbered lines are kept between the two writes, as in :func:`run_clean`."""
-    numbered = numbered_lines(lines).select("source", "line_no", "value").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parse_pos(numbered).write.mode("overwrite").parquet(table_path)
-        pos_rejects(numbered).write.mode("overwrite").parquet(reject_path)
-    finally:
-        numbered.unpersist()
+    under 20 fields go to a reject table.  Returns the typed table."""
+    short = n_fields("value") < N_FIELDS
+    parse_pos(numbered_where(lines, ~short)).write.mode("overwrite").parquet(table_path)
+    pos_rejects(numbered_where(lines, short)).write.mode("overwrite").parquet(reject_path)
     return spark.read.parquet(table_path)
 
 
@@ -119,4 +113,4 @@ def adjacent_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def misfiled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed lines whose sale month is not their file's month."""
-    return cleaning.misfiled_lines(numbered_lines(lines_table(spark, tables_dir)))
+    return cleaning.misfiled_lines(numbered_where(lines_table(spark, tables_dir), cleaning.is_misfiled()))
