@@ -179,10 +179,12 @@ def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
 
     ``rows`` has band, doc_id, group, stray (not of the band's main group),
     texts (of the band), n_shingles, registers and text.  Every two blocks of a
-    band are compared on their own, and each pair in the first band it shares."""
+    band are compared on their own, and each pair in the first band it shares.
+    A link joins its two groups at once, so a comparison of n texts finds fewer
+    than n links."""
 
     def hold(key: tuple, part: pa.Table) -> pa.Table:
-        ids, group, size = (part[c].to_numpy() for c in ("doc_id", "group", "n_shingles"))
+        ids, group, size = (part[c].to_numpy().copy() for c in ("doc_id", "group", "n_shingles"))
         left, right = (np.flatnonzero(part[c].to_numpy()) for c in ("left", "right"))
         registers = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         bands = band_hashes(registers)
@@ -199,7 +201,10 @@ def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
                 likely = may_reach(
                     registers[own], registers[others], size[own].astype(float), size[others].astype(float), percent / 100
                 )
-                found += [(i, j) for j in others[likely] if overlap(sets[i], sets[j], percent)]
+                for j in others[likely]:
+                    if group[i] != group[j] and overlap(sets[i], sets[j], percent):
+                        found.append((i, j))
+                        group[group == group[j]] = group[i]
         a, b = ids[np.array(found, dtype=np.int64).reshape(-1, 2)].T
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
