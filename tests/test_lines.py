@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cleaning
 from tillroll.plans.line_jobs import run_clean, run_ingest, run_quarantine
-from tillroll.sources.lines import number_lines, read_text_lines, with_line_blocks
+from tillroll.sources.lines import number_lines, read_text_lines, relative_source, with_line_blocks
 
 
 def lines_df(spark, files: dict[str, list[str]]):
@@ -158,3 +158,16 @@ def test_text_files_and_lines_table_clean_alike(spark, tmp_path):
         frames = (cleaned, typed, *(spark.read.parquet(f"{out}/{r}") for r in ("rejects", "pos_rejects")))
         found.append([sorted(map(str, df.collect())) for df in frames])
     assert found[0] == found[1] and [len(rows) for rows in found[0]] == [3, 3, 3, 3]
+
+
+@pytest.mark.parametrize(
+    "root, path, source",
+    [
+        ("s3a://bucket/", "s3a://bucket/s1/201401.csv", "s1/201401.csv"),
+        ("s3a://bucket/raw", "s3a://bucket/raw/s1/201401.csv", "s1/201401.csv"),
+        ("/data/raw/", "file:/data/raw/201401.csv", "201401.csv"),
+        ("/other", "file:///data/201401.csv", "file:///data/201401.csv"),
+    ],
+)
+def test_sources_are_relative_to_their_root(spark, root, path, source):
+    assert spark.range(1).select(relative_source(F.lit(path), root)).first()[0] == source

@@ -82,8 +82,9 @@ def relative_source(file_path: Column, root: str) -> Column:
     file is not under it."""
     path = decoded_path(file_path)
     base = folder_path(root) + "/"
-    at = F.instr(path, base)
-    return F.when(at > 0, F.substring(path, at + F.lit(len(base)), F.lit(1 << 30))).otherwise(path)
+    inner = F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(?://[^/]*)?", "")  # without scheme and bucket
+    at = F.instr(inner, base)
+    return F.when(at > 0, F.substring(inner, at + F.lit(len(base)), F.lit(1 << 30))).otherwise(path)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
