@@ -262,6 +262,25 @@ def test_quotes_lead_back_to_their_messages(spark):
     assert (found["m3"]["n_unmatched"], found["m4"]["n_unmatched"]) == (0, 1)
 
 
+def linked(spark, rows):
+    """Per last message: ids of the turns (their text if nobody wrote them)."""
+    messages = spark.createDataFrame(rows, "message_id string, role string, text string")
+    return {r["message_id"]: [t["message_id"] or t["text"] for t in r["turns"]] for r in link_quotes(messages).collect()}
+
+
+def quoting(name, turns, depth):
+    """Messages of a conversation in which each quotes up to ``depth`` turns before it."""
+    quotes = [[">" * k + " " + turns[i - k] for k in range(min(i, depth), 0, -1)] for i in range(len(turns))]
+    return [(f"{name}{i:02d}", "user", "\n".join([*quotes[i], turns[i]])) for i in range(len(turns))]
+
+
+@pytest.mark.parametrize("depth", [1, 3])
+def test_conversations_longer_than_their_quotes_are_whole(spark, depth):
+    # Made-up chat turns.
+    rows = quoting("a", [f"turn {i}" for i in range(12)], depth)
+    assert linked(spark, rows) == {"a11": [r[0] for r in rows]}
+
+
 @pytest.mark.parametrize(
     "operator",
     [
