@@ -281,6 +281,22 @@ def test_conversations_longer_than_their_quotes_are_whole(spark, depth):
     assert linked(spark, rows) == {"a11": [r[0] for r in rows]}
 
 
+def test_equal_texts_are_told_apart_by_what_they_answer(spark):
+    # Made-up chat turns.
+    ended = quoting("a", ["Hi", "Where is it?", "On the shelf.", "Thanks!"], 3)
+    going_on = quoting("b", ["Hi", "When is it?", "At noon.", "Thanks!", "Bye"], 3)
+    short = quoting("c", ["Hi"], 3)
+    own = [("d", "user", "> Again\nAgain")]
+    circle = [("e", "user", "> pong\nping"), ("f", "user", "> ping\npong")]
+    assert linked(spark, ended + going_on + short + own + circle) == {
+        "a03": [r[0] for r in ended],
+        "b04": [r[0] for r in going_on],
+        "c00": ["c00"],
+        "d": ["Again", "d"],
+        "f": ["pong", "e", "f"],
+    }
+
+
 @pytest.mark.parametrize(
     "operator",
     [

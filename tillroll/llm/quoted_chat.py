@@ -43,10 +43,13 @@ def passage_key(text: Column) -> Column:
 
 def _stack(text: Column) -> Column:
     """A text's passages that aren't blank, from its own (level 0) to the deepest quote."""
-    lines = quote_lines(F.coalesce(text, F.lit("")))
-    levels = F.array_sort(F.array_distinct(F.transform(lines, lambda x: x["level"])))
-    passages = F.transform(levels, lambda level: F.struct(level.alias("level"), passage(lines, level).alias("text")))
-    return F.filter(passages, lambda x: x["text"] != "")
+    def passages(lines: Column) -> Column:
+        levels = F.array_sort(F.array_distinct(F.transform(lines, lambda x: x["level"])))
+        return F.transform(levels, lambda level: F.struct(level.alias("level"), passage(lines, level).alias("text")))
+
+    # As the element of an array, the lines are split once and not again for each level.
+    found = F.flatten(F.transform(F.array(quote_lines(F.coalesce(text, F.lit("")))), passages))
+    return F.filter(found, lambda x: x["text"] != "")
 
 
 def _chained(keys: Column) -> Column:
@@ -64,7 +67,7 @@ def _links(written: DataFrame) -> DataFrame:
     conversations are told apart.  Originals that quote no more than that go
     first.  Those that are still alike are dealt out one to each answer."""
     keys = F.transform("stack", lambda x: passage_key(x["text"]))
-    known = stored(written.where(F.size("stack") > 0).select("message_id", keys.alias("keys")), "passage_keys")
+    known = stored(written.select("message_id", keys.alias("keys")), "passage_keys")
     depth = F.size("keys")
     quotes = known.where(depth > 1).select("message_id", "keys", F.explode(F.sequence(F.lit(1), depth - 1)).alias("step"))
     quotes = quotes.select("message_id", "step", F.element_at(_chained(F.slice("keys", F.col("step") + 1, F.size("keys"))), -1).alias("context"))
@@ -118,10 +121,8 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     stays as a turn without id and role.  Messages without own text (null,
     empty or only quotes) or without an id add nothing and quote nothing."""
     parsed = messages.where(F.col("message_id").isNotNull()).dropDuplicates(["message_id"])
-    written = stored(
-        parsed.select("message_id", "role", _stack(F.col("text")).alias("stack")).where(F.get("stack", F.lit(0))["level"] == 0),
-        "written_messages",
-    )
+    stacks = stored(parsed.select("message_id", "role", _stack(F.col("text")).alias("stack")), "message_passages")
+    written = stacks.where(F.get("stack", F.lit(0))["level"] == 0)
     links = _links(written)
     leaps, endless = _leaps(links)
     if endless.count():  # texts that quote each other in a circle; each has a link to a larger id
