@@ -262,6 +262,15 @@ def test_quotes_lead_back_to_their_messages(spark):
     assert (found["m3"]["n_unmatched"], found["m4"]["n_unmatched"]) == (0, 1)
 
 
+def test_repeated_texts_leave_contexts_trusted(spark):
+    # All identifiers are made up.
+    texts = [f"note hotline: +1 (555) 010-{i:04d} thanks" for i in range(20)] + ["note hotline: 0555/0109 thanks"]
+    found = results(find_personal_data(frame(spark, texts * 3)), "context_spans")
+    assert {i: [(s["kind"], s["value"]) for s in spans] for i, (spans,) in found.items() if spans} == {
+        i: [("phone", "0555/0109")] for i in (20, 41, 62)
+    }
+
+
 def linked(spark, rows):
     """Per last message: ids of the turns (their text if nobody wrote them)."""
     messages = spark.createDataFrame(rows, "message_id string, role string, text string")

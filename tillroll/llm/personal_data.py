@@ -87,10 +87,10 @@ def _believed(edges: DataFrame, seeds: DataFrame, contexts: DataFrame, rounds: i
         trust = (
             edges.join(beliefs, "value")
             .groupBy("context", "kind")
-            .agg(F.sum("belief").alias("support"))
+            .agg(F.sum("belief").alias("support"), F.sum(F.col("belief") * F.col("mentions")).alias("believed"))
             .where(F.col("support") >= support)
             .join(contexts, "context")
-            .select("context", "kind", F.least(F.col("support") / F.col("occurrences"), F.lit(0.999)).alias("trust"))
+            .select("context", "kind", F.least(F.col("believed") / F.col("occurrences"), F.lit(0.999)).alias("trust"))
         )
         unknown = edges.join(seeds, "value", "left_anti").join(trust, "context")
         doubt = F.exp(F.sum(F.log(1 - F.col("trust"))))
@@ -133,7 +133,7 @@ def find_personal_data(
     )
 
     mentions = marked.select(F.explode(F.concat("format_spans", "others")).alias("span")).select("span.value", "span.kind", "span.context")
-    pairs = mentions.where("context != ''").select("context", "value").distinct()
+    pairs = mentions.where("context != ''").groupBy("context", "value").agg(F.count("*").alias("mentions"))
     shared = stored(pairs.groupBy("context").count().where(F.col("count") >= support).select("context"), "identifier_contexts")
     contexts = stored(
         texts.select(F.explode(F.split(F.lower("text"), r"\s")).alias("context"))
