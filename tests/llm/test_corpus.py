@@ -271,6 +271,15 @@ def test_repeated_texts_leave_contexts_trusted(spark):
     }
 
 
+def test_unknown_identifiers_run_over_spaces(spark):
+    # All identifiers are made up.
+    texts = [f"note hotline: +1 (555) 010-{i:04d} thanks" for i in range(20)]
+    texts += ["hotline: 0555 0109 22 thanks", "hotline: 030 1234567.", "hotline: AB-5550 10.0.0.1", "hotline: 5550109 3rd floor"]
+    found = results(find_personal_data(frame(spark, texts)), "context_spans")
+    values = [[s["value"] for s in found[i][0]] for i in range(20, 24)]
+    assert values == [["0555 0109 22"], ["030 1234567"], ["AB-5550"], ["5550109"]]
+
+
 def linked(spark, rows):
     """Per last message: ids of the turns (their text if nobody wrote them)."""
     messages = spark.createDataFrame(rows, "message_id string, role string, text string")

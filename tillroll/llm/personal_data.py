@@ -6,7 +6,7 @@ seed a search for identifiers in other formats:
 1. The word before a known identifier is its context ("phone: +1 ...").
 2. A context is trusted for a kind by the share of all its occurrences in the
    corpus that are followed by identifiers believed to be of that kind.
-3. An unknown identifier-like word is believed to be of a kind by the trust of
+3. An unknown identifier-like word or row of digit groups is believed to be of a kind by the trust of
    the contexts it stands in.  Beliefs then update the contexts, and so on.
 
 All steps are DataFrame expressions.  Formats are matched inside each row.
@@ -32,6 +32,10 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 #: A word with at least this many digits or at signs may be an identifier.
 _LEAST_SIGNS = 4
 _SIGNED_WORD = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+#: Groups of digits with single spaces between them, in all at most this many digits.
+_MOST_DIGITS = 19
+_GROUP = r"[(]?[0-9]++(?:[()./-]++[0-9]++)*+[)]?(?![^\s.,;:!?])"
+_NUMBER_RUN = rf"(?<!\S){_GROUP}(?:\x20{_GROUP})++"
 _CONTEXT = r"(?:^|\s)(\S{1,40})\s$"
 
 _SPAN = "start int, rank int, end int, kind string, value string, context string"
@@ -122,10 +126,21 @@ def find_personal_data(
     texts = documents.select("doc_id", text.alias("text"))
     spans = texts.select("doc_id", F.xxhash64("text").alias("text_key"), "text", format_spans(F.col("text")).alias("format_spans"))
     none = F.array().cast(f"array<struct<{_SPAN}>>")
-    others = F.filter(
-        _spans(F.col("text"), _SIGNED_WORD, len(KINDS), None),
-        lambda x: (F.length(F.regexp_replace(x["value"], "[^0-9@]", "")) >= _LEAST_SIGNS)
-        & ~F.exists("format_spans", lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
+
+    def unknown(pattern: str, most: int | None, taken: Column) -> Column:
+        """Matches with enough digits or at signs that overlap no taken span."""
+        signs = lambda x: F.length(F.regexp_replace(x["value"], "[^0-9@]", ""))
+        return F.filter(
+            _spans(F.col("text"), pattern, len(KINDS), None),
+            lambda x: (signs(x) >= _LEAST_SIGNS)
+            & (signs(x) <= most if most else F.lit(True))
+            & ~F.exists(taken, lambda y: (y["start"] < x["end"]) & (x["start"] < y["end"])),
+        )
+
+    runs = F.when(F.col("text").rlike(r"[0-9)]\x20[(]?[0-9]"), unknown(_NUMBER_RUN, _MOST_DIGITS, F.col("format_spans"))).otherwise(none)
+    # As the element of an array, the runs are found once and not again for each word.
+    others = F.flatten(
+        F.transform(F.array(runs), lambda x: F.concat(x, unknown(_SIGNED_WORD, None, F.concat("format_spans", x))))
     )
     marked = stored(
         spans.select("doc_id", "text_key", "format_spans", F.when(F.col("text").rlike("[0-9@]"), others).otherwise(none).alias("others")),
