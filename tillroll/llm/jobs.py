@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.centroids import cluster_vectors
 from tillroll.llm.exact_duplicates import exact_duplicates
 from tillroll.llm.language import fit_language_model, predict_language
+from tillroll.llm.manifest import verified_manifest
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.near_vectors import near_duplicate_vectors
@@ -20,6 +22,7 @@ from tillroll.llm.ngram_model import score_texts
 from tillroll.llm.personal_data import KINDS, find_personal_data, span_list
 from tillroll.llm.pieces import encode_and_decode
 from tillroll.llm.token_counts import count_tokens
+from tillroll.llm.word_pairs import encode_words
 from tillroll.sources.pos import read_table
 
 #: Shares of the training mix: the bulk source is held to a fifth of the text.
@@ -102,3 +105,29 @@ def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of 0.9 or more."""
     return near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cluster of every embedding, with digests of the centroids."""
+    found = cluster_vectors(read_table(spark, tables_dir, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.withColumn("centroid_sha256", F.sha2(centroid, 256)).drop("centroid")
+
+
+def word_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Byte-pair ids of every document and the text they decode to, as digests."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = encode_words(read_table(spark, tables_dir, "documents").select("doc_id", "text"), tokenizer)
+    return coded.select(
+        "doc_id",
+        (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded_text", 256).alias("decoded_sha256"),
+    )
+
+
+def document_proofs(documents: DataFrame, received_text: str) -> DataFrame:
+    """Checks documents as received against the manifest, with digests of the proofs."""
+    found = verified_manifest(documents, ["doc_id", "source", "lang", "n_chars", "text"], {"text": received_text})
+    digests = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return found.select("doc_id", "leaf", "subroot", "root", F.sha2(digests, 256).alias("proof_sha256"), "folded_root", "verified")
