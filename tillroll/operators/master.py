@@ -7,9 +7,11 @@ against it carry no hint: Spark broadcasts it while its size in bytes is below
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.fields import sale_date
+
 # Attributes set by an insert or update of the change feed.
 MASTER_ATTRS = ("item_name", "maker", "category_name", "list_price")
 MASTER_COLUMNS = ("jan_code", *MASTER_ATTRS)
@@ -94,3 +96,36 @@ def category_mismatch_lines(records: DataFrame, products: DataFrame) -> DataFram
     joined = records.select("jan_code", F.col("category_name").alias("line_category")).join(master, "jan_code")
     differs = joined.where(~F.col("line_category").eqNullSafe(F.col("master_category")))
     return differs.groupBy("jan_code", "line_category", "master_category").agg(F.count(F.lit(1)).alias("lines"))
+
+
+def price_change_effect(records: DataFrame, products: DataFrame, changes: DataFrame, days: int = 28) -> DataFrame:
+    """Units and revenue of a product in the ``days`` before and after each change of its list price.
+
+    Sales are summed per day and then from the first day on.  A window is the
+    difference of two such running totals, so overlapping windows copy no sales.
+    The day of the change is in neither window."""
+    versions = Window.partitionBy("jan_code").orderBy("version")
+    priced = product_history(products, changes).select(
+        "jan_code", F.col("valid_from").alias("changed_at"), F.lag("list_price").over(versions).alias("old_price"),
+        F.col("list_price").alias("new_price"), F.lag("valid_to").over(versions).alias("_ended"),
+    )
+    changed = priced.where((F.col("_ended") == F.col("changed_at")) & (F.col("old_price") != F.col("new_price"))).drop("_ended")
+    daily = records.groupBy("jan_code", sale_date("year", "month", "day").alias("date")).agg(
+        F.sum(F.col("item_count").cast("long")).alias("units"), F.sum(F.col("total_price").cast("long")).alias("revenue")
+    )
+    edges = F.explode(F.array(*(F.lit(d) for d in (-days - 1, -1, 0, days)))).alias("edge")
+    asked = changed.select("*", edges).withColumn("date", F.date_add(F.to_date("changed_at"), F.col("edge")))
+    until = Window.partitionBy("jan_code").orderBy("date", F.col("edge").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    both = daily.where("date IS NOT NULL").unionByName(asked, allowMissingColumns=True)
+    totals = both.select(
+        "jan_code", "changed_at", "old_price", "new_price", "edge",
+        *(F.coalesce(F.sum(c).over(until), F.lit(0)).alias(c) for c in ("units", "revenue")),
+    ).where("edge IS NOT NULL")
+
+    def between(amount: str, low: int, high: int) -> Column:
+        return F.sum(F.when(F.col("edge") == high, F.col(amount)).when(F.col("edge") == low, -F.col(amount)).otherwise(0))
+
+    return totals.groupBy("jan_code", "changed_at", "old_price", "new_price").agg(
+        between("units", -days - 1, -1).alias("units_before"), between("units", 0, days).alias("units_after"),
+        between("revenue", -days - 1, -1).alias("revenue_before"), between("revenue", 0, days).alias("revenue_after"),
+    )

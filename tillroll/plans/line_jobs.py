@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.fields import n_fields
-from tillroll.operators import cleaning
+from tillroll.operators import cleaning, stores
 from tillroll.schema import N_FIELDS
 from tillroll.session import work_dir
 from tillroll.sinks.reports import read_numbered_lines, write_numbered_lines
@@ -114,3 +114,13 @@ def adjacent_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def misfiled_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Well-formed lines whose sale month is not their file's month."""
     return cleaning.misfiled_lines(numbered_where(lines_table(spark, tables_dir), cleaning.is_misfiled()))
+
+
+def returns_without_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returns of goods that the store had not sold in that quantity before."""
+    return stores.returns_without_sale(with_line_blocks(lines_table(spark, tables_dir)))
+
+
+def store_monthly_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue of each store beside the other stores of its location type."""
+    return stores.store_monthly_benchmark(lines_table(spark, tables_dir))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import baskets, cleaning, learning, master, sales, sketches, timeseries
+from tillroll.operators import baskets, cleaning, learning, master, matching, sales, sketches, timeseries
 from tillroll.sources.pos import read_table
 
 
@@ -292,3 +292,18 @@ def buyer_profile_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
 def hourly_sales_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units and revenue per category, item, sale date and hour."""
     return sales.hourly_sales_by_date(_records(spark, tables_dir))
+
+
+def price_change_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales in the four weeks before and after each list price change."""
+    return master.price_change_effect(_records(spark, tables_dir), _products(spark, tables_dir), _changes(spark, tables_dir))
+
+
+def suggest_master_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed products with names like those of unlisted barcodes."""
+    return matching.suggest_master_match(_records(spark, tables_dir), _products(spark, tables_dir))
+
+
+def product_families(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Barcodes that are one product, with the revenue of all of them."""
+    return matching.product_families(_records(spark, tables_dir), _products(spark, tables_dir), _changes(spark, tables_dir))
