@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("pos_lines", "pos_records", "products", "product_changes", "register_feed")
+TABLES = ("pos_lines", "pos_records", "products", "product_changes", "register_feed", "register_moves")
 
 
 @pytest.fixture(scope="session")

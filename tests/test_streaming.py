@@ -224,3 +224,22 @@ def test_messages_without_barcode_or_sale_time(spark, tmp_path):
         feed.apply_batch(spark.createDataFrame(rows, REGISTER_FEED_SCHEMA), i, out, feed.store_item_totals)
     newest = newest_rows(spark.read.parquet(f"{out}/result"), ["jan_code"]).collect()
     assert [(r["jan_code"], r["messages"], r["revenue"]) for r in newest] == [(None, 3, 300)]
+
+
+def test_store_days_follow_registers_and_count_receipts_once(spark, feed_dir, tmp_path):
+    at = lambda minute: T0 + dt.timedelta(minutes=minute)
+    moves = spark.createDataFrame(
+        [(1, "R1", at(-60), "S0", "x"), (2, "R1", at(-60), "S1", "x"), (3, "R1", at(31), "S2", "y"), (4, "R2", at(50), "S1", "x")],
+        "move_id long, register_id string, moved_at timestamp_ntz, store_id string, location string",
+    )
+    run = lambda: feed.run_store_daily_sales(spark, feed_dir, str(tmp_path / "out"), str(tmp_path / "ckpt"), moves, 1)
+    run()
+    # A later line of a receipt that was counted before, and two late sales from before the register's moves.
+    more = [msg(8, "R1", "a", 2, 300, price=5), msg(9, "R1", "z", 30, 301, price=7), msg(10, "R1", "y", -61, 302, price=9)]
+    deliver(spark, feed_dir, [BATCHES[2], more])
+    day = T0.date()
+    assert {tuple(r) for r in run().collect()} == {
+        ("S1", "x", day, 3, 5, 4, 312),  # R1 until minute 31 (receipts a and z), R2 from minute 50 on (f)
+        ("S2", "y", day, 2, 2, 2, 200),  # R1 from minute 31 on: c and e
+        (None, None, day, 3, 3, 3, 209),  # R2 before it was placed: b and d; R1 before its first move: y
+    }

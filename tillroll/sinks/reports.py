@@ -17,6 +17,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -143,9 +145,10 @@ def write_report(
     computed = {tuple(r) for r in report.select(*layout.slices).distinct().collect()}
     if not wanted - computed:
         return
+    empty = [reduce(and_, (F.col(c).eqNullSafe(v or None) for c, v in zip(layout.slices, s))) for s in sorted(wanted - computed)]
     on_disk = {
         tuple("" if v is None else v for v in r)
-        for r in _read_slices(spark, path, layout).select(*layout.slices).distinct().collect()
+        for r in _read_slices(spark, path, layout).where(reduce(or_, empty)).select(*layout.slices).distinct().collect()
     }
     _clear_slices(spark, path, layout, sorted((wanted - computed) & on_disk))
 

@@ -70,6 +70,12 @@ def read_text_lines(
     )
 
 
+def file_sources(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
+    """``source`` of every file under ``path`` that isn't empty, without reading them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select(relative_source(F.col("_metadata.file_path"), root if root is not None else path).alias("source"))
+
+
 def decoded_path(file_path: Column) -> Column:
     """A file path from ``_metadata.file_path``, which is URI-encoded (a space
     is %20, a percent sign %25), back as the file system names it; '+' is

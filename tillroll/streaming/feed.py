@@ -18,6 +18,7 @@ leave out messages that come later.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -412,3 +413,56 @@ def run_closed_sessions(spark: SparkSession, feed_path: str, out_path: str, chec
     writer = closed_sessions(feed, lateness).writeStream.outputMode("append").format("parquet").option("path", out_path)
     run_to_end(writer, checkpoint_path)
     return read_or_empty(spark, out_path, SESSION_SCHEMA)
+
+
+# Sales per store, following registers as they move --------------------------------
+
+STORE_DAY = ("store_id", "location", "sale_date")
+STORE_DAILY_SCHEMA = (
+    "store_id string, location string, sale_date date, receipts long, messages long, units long, revenue long, batch_id long"
+)
+STORE_RECEIPTS_SCHEMA = "store_id string, location string, sale_date date, receipt_id string, sale_month string, batch_id long"
+
+
+def register_stays(moves: DataFrame) -> DataFrame:
+    """Where each register stood, from ``moved_at`` until ``left_at`` (open for the last stay).
+
+    Of moves at the same time, the one written last counts."""
+    where = moves.groupBy("register_id", "moved_at").agg(F.max_by(F.struct("store_id", "location"), "move_id").alias("_at"))
+    following = F.lead("moved_at").over(Window.partitionBy("register_id").orderBy("moved_at"))
+    return where.select("register_id", "moved_at", following.alias("left_at"), "_at.*")
+
+
+def store_daily_sales(messages: DataFrame, batch_id: int, table_path: str, moves: DataFrame) -> None:
+    """What the batch adds to each store's days.
+
+    A receipt counts for a day when its first message comes.  The receipts seen
+    are kept beside the result by month, and only the batch's months are read."""
+    stays = register_stays(moves).withColumnRenamed("register_id", "_register")
+    there = (F.col("register_id") == F.col("_register")) & (F.col("sold_at") >= F.col("moved_at"))
+    placed = messages.join(stays, there & (F.col("left_at").isNull() | (F.col("sold_at") < F.col("left_at"))), "left")
+    receipts = _sums(placed, *STORE_DAY, "receipt_id").withColumn("sale_month", _month("sale_date")).persist()
+    months = [r[0] for r in receipts.select("sale_month").distinct().collect()]
+    earlier = read_or_empty(messages.sparkSession, f"{table_path}_receipts", STORE_RECEIPTS_SCHEMA)
+    earlier = earlier.where(F.col("sale_month").isin(months) & (F.col("batch_id") < batch_id)).alias("earlier")
+    same = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in (*STORE_DAY, "receipt_id")]
+    new = receipts.alias("new").join(earlier, same, "left_anti").select(*STORE_DAY, "receipt_id", "sale_month")
+    new = new.withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+    write_batch_partition(new, f"{table_path}_receipts", ["sale_month", "batch_id"])
+    both = receipts.unionByName(new.withColumn("receipts", F.lit(1)), allowMissingColumns=True)
+    amounts = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("receipts", "messages", "units", "revenue")]
+    _store_rows(both.groupBy(*STORE_DAY).agg(*amounts), batch_id, table_path)
+    new.unpersist()
+    receipts.unpersist()
+
+
+def run_store_daily_sales(spark: SparkSession, feed_path: str, out_root: str, checkpoint_path: str, moves: DataFrame,
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """Receipts, messages, units and revenue per store and day of sale, however late a message.
+
+    A sale belongs to the store in which its register then stood; ``moves`` is
+    complete before the feed starts.  Sales of registers without a move by then
+    have no store."""
+    parts = _run(spark, feed_path, out_root, checkpoint_path, max_files_per_trigger,
+                 partial(store_daily_sales, moves=moves), STORE_DAILY_SCHEMA)
+    return parts.groupBy(*STORE_DAY).agg(*(F.sum(c).alias(c) for c in ("receipts", "messages", "units", "revenue")))
