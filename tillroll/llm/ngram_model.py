@@ -1,83 +1,170 @@
 """Scoring texts with a smoothed n-gram model, as a weighted backoff automaton.
 
-The states are the word sequences seen in training, up to ``order`` - 1 words.
-A state has an arc for each word seen after it, with the word's probability,
-and one failure arc to the state without its first word.  Reading a text from
-left to right, each word is taken from the longest state that has an arc for
-it; every failure arc on the way adds its weight.
-
-The model never has to fit in one place.  Documents are gathered in bundles of
-bounded size.  A bundle asks for the counts of just the n-grams that occur in
-it, which are the only arcs its texts can reach, and scores its texts with that
-part of the automaton.  N-grams are counted in hash ranges, all at once.
+The states are the sequences of up to ``order`` - 1 words seen in training.  A
+state has an arc for each word seen after it, and one failure arc to the state
+without its first word.  A text is read once from left to right.  From the
+present state, failure arcs are followed until a state has an arc for the next
+word; their weights and that of the arc are the word's log-probability, and the
+arc leads to the next state.
+
+The automaton never has to fit in one place.  Documents are gathered in bundles
+of bounded size, and a bundle gets only the arcs that its texts can reach.  They
+come level by level, first words, then pairs and so on.  An n-gram is looked up
+only if both its parts also occur in training texts of other bundles; otherwise
+the bundle has seen all of its occurrences itself.  Lookups are summed in hash
+ranges, of which there are as many as bundles.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.words import ngram_hashes, word_hashes
+from tillroll.llm.words import ngram_hashes, row_slices, text_buffers, word_hashes
 
-BUNDLE_BYTES = 16_000_000  # text that one task scores at once
+BUNDLE_BYTES = 6_000_000  # text that one task scores at once
 _END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
-_ORDER_BITS = np.uint64(3)  # low bits of an n-gram's hash hold its order
+_KEY_BYTES = 6  # of an n-gram's hash, besides the bits that name its range
+_SLICE = 1 << 17  # tokens whose arcs are held as Python numbers at once
+
+
+def packed(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the largest needs."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+
+
+def unpacked(data: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(data, f"u{len(data) // max(1, count)}" if count else "u1").astype(np.int64)
+
+
+class Grams(NamedTuple):
+    """The distinct n-grams of one length in a bundle, in order of their hashes."""
 
+    ends: np.ndarray  # tokens at which they end
+    where: np.ndarray  # which n-gram ends there
+    own: np.ndarray  # their counts in the bundle's training texts
+    asked: np.ndarray  # whether they must be looked up
+    keys: np.ndarray  # hashes of those
+    ranges: np.ndarray  # and their hash ranges
 
-class BundleGrams:
-    """The tokens of a bundle's texts and their n-grams."""
 
-    def __init__(self, texts: pa.ChunkedArray, order: int):
-        words, offsets = word_hashes(texts.combine_chunks())
+class Bundle:
+    """The tokens of a bundle's texts and, level by level, the training counts of their n-grams."""
+
+    def __init__(self, texts: pa.Table, bits: int):
+        words, offsets = word_hashes(texts["text"].combine_chunks())
         self.tokens = np.insert(words, offsets[1:], _END)
         self.offsets = offsets + np.arange(len(offsets))
-        self.order = order
-        place = np.arange(len(self.tokens)) - np.repeat(self.offsets[:-1], np.diff(self.offsets))
-        # Of each order, the n-gram that ends at a token, where the text has so many before it.
-        self.ends = [np.flatnonzero(place >= k) for k in range(order)]
-        grams = [
-            (ngram_hashes(self.tokens, k + 1)[ends - k] & ~_ORDER_BITS) | np.uint64(k) for k, ends in enumerate(self.ends)
-        ]
-        self.distinct, self.where = np.unique(np.concatenate(grams), return_inverse=True)
-
-    def trained_counts(self, trained: np.ndarray) -> np.ndarray:
-        """How often each distinct n-gram occurs in the training texts of the bundle."""
-        learned = np.repeat(trained, np.diff(self.offsets))
-        weights = np.concatenate([learned[ends] for ends in self.ends])
-        return np.bincount(self.where, weights=weights, minlength=len(self.distinct)).astype(np.int32)
-
-    def per_token(self, totals: np.ndarray) -> list[np.ndarray]:
-        """Of each order, the total count of the n-gram that ends at each token; -1 for none."""
-        counts, at = [], 0
-        for ends in self.ends:
-            here = np.full(len(self.tokens), -1, dtype=np.int64)
-            here[ends] = totals[self.where[at : at + len(ends)]]
-            counts.append(here)
-            at += len(ends)
-        return counts
-
-
-def traverse(counts: list[np.ndarray], base: np.ndarray, prior: float) -> np.ndarray:
-    """Log10 probability of each token, by walking down from the longest state.
-
-    With c(h) and c(h w) the training counts of a state and of an arc, the arc
-    weighs (c(h w) + prior * lower) / (c(h) + prior), where ``lower`` is the
-    word's probability one state down, and the failure arc prior / (c(h) + prior)."""
-    arcs, failures = [base], []
-    for k in range(1, len(counts)):
-        state = np.concatenate([[-1], counts[k - 1][:-1]])  # the state was reached by the token before
-        state = np.where(counts[k] >= 0, state, -1)
-        reached = np.maximum(state, 0)
-        failures.append(np.where(state > 0, prior / (reached + prior), 1.0))
-        arcs.append((np.maximum(counts[k], 0) + prior * arcs[-1] * (counts[k] > 0)) / (reached + prior))
-        # An arc that is missing here is replaced by the path over the failure arc.
-        arcs[-1] = np.where(counts[k] > 0, arcs[-1], failures[-1] * arcs[-2])
-    return np.log10(arcs[-1])
-
-
-def score_texts(documents: DataFrame, trained: Column, order: int = 2, prior: float = 5.0) -> DataFrame:
+        lengths = np.diff(self.offsets)
+        self.place = np.arange(len(self.tokens)) - np.repeat(self.offsets[:-1], lengths)
+        self.trained = np.repeat(texts["trained"].to_numpy(), lengths)
+        self.bits = bits
+        # Of the n-gram that ends at a token: its count in all training texts and in those of the bundle.
+        self.totals: list[np.ndarray] = []
+        self.own: list[np.ndarray] = []
+
+    def grams(self) -> Grams:
+        """The n-grams of the next level."""
+        order = len(self.totals) + 1
+        ends = np.flatnonzero(self.place >= order - 1)
+        hashes = ngram_hashes(self.tokens, order)[ends - order + 1]
+        spare = max(0, 64 - 8 * _KEY_BYTES - self.bits)
+        distinct, where = np.unique(hashes >> np.uint64(spare), return_inverse=True)
+        own = np.bincount(where, weights=self.trained[ends], minlength=len(distinct)).astype(np.int64)
+        asked = np.ones(len(distinct), dtype=bool)
+        if order > 1:
+            elsewhere = self.totals[-1] > self.own[-1]
+            asked[where] = elsewhere[ends] & elsewhere[ends - 1]
+        ranges = (distinct >> np.uint64(min(8 * _KEY_BYTES, 64 - self.bits))).astype(np.int64)
+        return Grams(ends, where, own, asked, distinct[asked], ranges[asked])
+
+    def learn(self, grams: Grams, answers: np.ndarray) -> None:
+        """Takes the total counts of the n-grams that were looked up."""
+        totals = grams.own.copy()
+        totals[grams.asked] = answers
+        for values, known in ((totals, self.totals), (grams.own, self.own)):
+            known.append(np.zeros(len(self.tokens), dtype=np.int64))
+            known[-1][grams.ends] = values[grams.where]
+
+    def scores(self, base: np.ndarray, prior: float) -> list[float]:
+        """Log10 probability of each text.
+
+        With c(h) and c(h w) the counts of a state and of an arc, the arc weighs
+        (c(h w) + prior * p) / (c(h) + prior), where p is the word's probability
+        one state down, and the failure arc weighs prior / (c(h) + prior)."""
+        arcs, failures = [base], [np.zeros(0)]
+        for level in range(1, len(self.totals)):
+            state = np.concatenate([[0], self.totals[level - 1][:-1]])  # reached by the token before
+            failures.append(np.log10(prior / (state + prior)))
+            arcs.append((self.totals[level] + prior * arcs[-1]) / (state + prior))
+        # The longest state with an arc for a token, as a number of words; every word has one from the empty state.
+        longest = np.sum([t > 0 for t in self.totals[1:]], axis=0, dtype=np.int64) + np.zeros(len(self.tokens), dtype=np.int64)
+        arcs = [np.log10(a) for a in arcs]
+        scores, state, score = [], 0, 0.0
+        for low in range(0, len(self.tokens), _SLICE):
+            part = slice(low, low + _SLICE)
+            arc, failure = [a[part].tolist() for a in arcs], [f[part].tolist() for f in failures]
+            for i, (known, last) in enumerate(zip(longest[part].tolist(), (self.tokens[part] == _END).tolist(), strict=True)):
+                while state > known:
+                    score += failure[state][i]
+                    state -= 1
+                score += arc[state][i]
+                state = min(state + 1, len(arcs) - 1)
+                if last:
+                    scores.append(score)
+                    state, score = 0, 0.0
+        return scores
+
+
+_SEEN = pa.schema({"range": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+_ASKED = pa.schema({"range": pa.int32(), "bundle": pa.int32(), "level": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+
+
+def _lookups(grams: Grams) -> Iterator[dict]:
+    """Keys and own counts of the looked-up n-grams, one row for each range that has any."""
+    own = grams.own[grams.asked]
+    cuts = np.flatnonzero(np.diff(grams.ranges, prepend=-1, append=-1))
+    keys = np.ascontiguousarray(grams.keys, "<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield {"range": int(grams.ranges[a]), "keys": keys[a:b].tobytes(), "counts": packed(own[a:b])}
+
+
+def _summed(asked: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """Number of keys in each row, which distinct n-gram each key is, and the total counts of these."""
+    keys = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, _KEY_BYTES) for k in asked["keys"]]
+    counts = [unpacked(c.as_py(), len(k)) for c, k in zip(asked["counts"], keys, strict=True)]
+    wide = np.zeros((sum(map(len, keys)), 8), dtype=np.uint8)
+    wide[:, :_KEY_BYTES] = np.concatenate([wide[:0, :_KEY_BYTES], *keys])
+    distinct, where = np.unique(wide.view("<u8").ravel(), return_inverse=True)
+    weights = np.concatenate([np.zeros(0), *counts])
+    return list(map(len, keys)), where, np.bincount(where, weights=weights, minlength=len(distinct)).astype(np.int64)
+
+
+def _training_size(rows: DataFrame, bits: int) -> tuple[int, int]:
+    """How many tokens the training texts have, and how many different ones."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last in row_slices(text_buffers(batch.column(0))[0], BUNDLE_BYTES):
+                texts = pa.Table.from_batches([batch.slice(first, last - first)])
+                yield from pa.Table.from_pylist(list(_lookups(Bundle(texts, bits).grams())), schema=_SEEN).to_batches()
+
+    def size(asked: pa.Table) -> pa.Table:
+        totals = _summed(asked)[2]
+        return pa.table({"tokens": [int(totals.sum())], "vocabulary": [len(totals)]})
+
+    seen = rows.where("trained").select("text", "trained").mapInArrow(words, "range int, keys binary, counts binary")
+    sizes = seen.groupBy("range").applyInArrow(size, "tokens long, vocabulary long")
+    return tuple(sizes.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("vocabulary"), F.lit(0))).first())
+
+
+def score_texts(documents: DataFrame, trained: Column, order: int = 3, prior: float = 5.0) -> DataFrame:
     """Scores every whole text with a model of the texts where ``trained`` holds.
 
     Returns for each row ``doc_id``, ``trained``, ``n_tokens`` (words and one
@@ -85,74 +172,67 @@ def score_texts(documents: DataFrame, trained: Column, order: int = 2, prior: fl
     in training), ``base_score`` (words alone, with one added to each count)
     and ``score`` (the automaton), both sums of log10 probabilities.  Null
     counts as empty text, which is an end alone.  Repeated rows count and are
-    scored each.  If ``trained`` is null, the row is not learned from."""
+    scored each.  If ``trained`` is null, the row is not learned from.  Without
+    rows the result is empty.  Other columns don't matter."""
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"))
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     bundles = size // BUNDLE_BYTES + 1
     bits = int(bundles).bit_length()  # as many hash ranges as bundles, or up to twice as many
-    bundled = rows.withColumn("bundle", F.pmod(F.xxhash64("doc_id"), F.lit(bundles)).cast("int"))
-
-    def ranges(hashes: np.ndarray) -> np.ndarray:
-        """Where each hash range begins in sorted hashes, and their end."""
-        firsts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
-        return np.append(np.searchsorted(hashes, firsts), len(hashes))
-
-    def ask(key: tuple, texts: pa.Table) -> pa.Table:
-        grams = BundleGrams(texts["text"], order)
-        counts = grams.trained_counts(texts["trained"].to_numpy())
-        cuts = ranges(grams.distinct)
-        part = lambda values: [values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-        names = pa.array(np.arange(1 << bits), pa.int32())
-        asking = pa.array([key[0].as_py()] * (1 << bits), pa.int32())
-        return pa.table({"range": names, "bundle": asking, "hashes": part(grams.distinct), "counts": part(counts)})
+    spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int")
+    bundled = rows.withColumn("bundle", spread).groupBy("bundle")
+    tokens, vocabulary = _training_size(rows, bits)
+
+    def informed(texts: pa.Table, answers: pa.Table) -> tuple[Bundle, list[dict]]:
+        """A bundle with all levels answered so far, and rows that pass the answers on."""
+        bundle, carried = Bundle(texts, bits), []
+        for level in range(1, max(answers["level"].to_pylist()) + 1):
+            own = answers.filter(pc.equal(answers["level"], level)).sort_by("range")
+            grams, ranges = bundle.grams(), own["range"].to_numpy()
+            sizes = [len(grams.keys)] if ranges[0] < 0 else np.bincount(grams.ranges, minlength=1 << bits)[ranges]
+            found = np.concatenate([unpacked(c.as_py(), int(n)) for c, n in zip(own["counts"], sizes, strict=True)])
+            bundle.learn(grams, found)
+            carried.append({"level": level, "keys": None, "counts": packed(found)})
+        return bundle, carried
+
+    def ask(key: tuple, bundle: Bundle, carried: list[dict]) -> pa.Table:
+        """Look-ups of the next level; what is known already takes the same way and comes back with the answers."""
+        name = key[0].as_py()
+        here = {"bundle": name, "range": name % (1 << bits)}
+        level = len(carried) + 1
+        lookups = [{"level": level, **r} for r in _lookups(bundle.grams())] or [{"level": level, "keys": b"", "counts": b""}]
+        return pa.Table.from_pylist([here | row for row in [*carried, *lookups]], schema=_ASKED)
 
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
-        hashes = [np.frombuffer(x.as_py(), np.uint64) for x in asked["hashes"]]
-        counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in asked["counts"]])
-        distinct, where = np.unique(np.concatenate(hashes), return_inverse=True)
-        totals = np.bincount(where, weights=counts, minlength=len(distinct)).astype(np.int64)
-        words = totals[(distinct & _ORDER_BITS) == 0]
-        replies = np.split(totals[where], np.cumsum([len(x) for x in hashes])[:-1])
-        return pa.table(
-            {
-                "bundle": asked["bundle"],
-                "range": asked["range"],
-                "totals": [x.tobytes() for x in replies],
-                "tokens": pa.array([int(words.sum())] * len(asked), pa.int64()),
-                "vocabulary": pa.array([int((words > 0).sum())] * len(asked), pa.int64()),
-            }
-        )
-
-    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        grams = BundleGrams(texts["text"], order)
-        replies = replies.sort_by("range")
-        totals = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in replies["totals"]])
-        tokens, vocabulary = (sum(replies[c].to_pylist()) for c in ("tokens", "vocabulary"))
-        counts = grams.per_token(totals)
-        base = (counts[0] + 1) / (tokens + vocabulary + 1)
-        per_text = lambda values: np.add.reduceat(values, grams.offsets[:-1])
+        fresh, known = asked.filter(asked["keys"].is_valid()), asked.filter(asked["keys"].is_null())
+        sizes, where, totals = _summed(fresh)
+        parts = np.split(totals[where], np.cumsum(sizes)[:-1]) if sizes else []
+        fresh = fresh.select(["bundle", "level", "range"]).append_column("counts", pa.array([packed(p) for p in parts], pa.binary()))
+        known = known.set_column(0, "range", pa.array([-1] * len(known), pa.int32())).select(fresh.column_names)
+        return pa.concat_tables([fresh, known])
+
+    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        bundle, _ = informed(texts, answers)
+        known = bundle.totals[0]
+        base = (known + 1) / (tokens + vocabulary + 1)
+        per_text = lambda values: np.add.reduceat(values, bundle.offsets[:-1])
         return pa.table(
             {
                 "doc_id": texts["doc_id"],
                 "trained": texts["trained"],
-                "n_tokens": np.diff(grams.offsets),
-                "n_known": per_text((counts[0] > 0).astype(np.int64)),
+                "n_tokens": np.diff(bundle.offsets),
+                "n_known": per_text((known > 0).astype(np.int64)),
                 "train_tokens": np.full(len(texts), tokens, dtype=np.int64),
                 "base_score": per_text(np.log10(base)),
-                "score": per_text(traverse(counts, base, prior)),
+                "score": bundle.scores(base, prior),
             }
         )
 
-    asked = bundled.groupBy("bundle").applyInArrow(ask, "range int, bundle int, hashes binary, counts binary")
-    answered = asked.groupBy("range").applyInArrow(
-        answer, "bundle int, range int, totals binary, tokens long, vocabulary long"
-    )
+    asked_schema, answer_schema = "range int, bundle int, level int, keys binary, counts binary", "bundle int, level int, range int, counts binary"
+    asked = bundled.applyInArrow(lambda key, texts: ask(key, Bundle(texts, bits), []), asked_schema)
+    for level in range(1, order + 1):
+        answered = asked.groupBy("range").applyInArrow(answer, answer_schema).groupBy("bundle")
+        if level < order:
+            asked = bundled.cogroup(answered).applyInArrow(lambda key, texts, answers: ask(key, *informed(texts, answers)), asked_schema)
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (
-        bundled.groupBy("bundle")
-        .cogroup(answered.groupBy("bundle"))
-        .applyInArrow(
-            score,
-            f"doc_id {kind}, trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-        )
-    )
+    columns = "trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return bundled.cogroup(answered).applyInArrow(score, f"doc_id {kind}, {columns}")

@@ -7,6 +7,8 @@ share a hash with a chance of about 2**-57.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -39,6 +41,15 @@ def text_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets.astype(np.int64) - int(offsets[0]), data[int(offsets[0]) : int(offsets[-1])]
 
 
+def row_slices(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Consecutive rows with up to ``size`` bytes of text together, or a single longer one."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
+        yield first, last
+        first = last
+
+
 def _next_break(data: np.ndarray, offsets: np.ndarray, at: int) -> int:
     """First position from ``at`` on where no word can span."""
     row_end = int(offsets[np.searchsorted(offsets, at)])
