@@ -16,7 +16,6 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components
 from tillroll.llm.exact_duplicates import CountingQuotientFilter, exact_duplicates
 from tillroll.llm.language import fit_language_model, predict_language
 from tillroll.llm.mixing import mix_sources, poisson_steps
@@ -28,6 +27,7 @@ from tillroll.llm.pieces import encode_and_decode
 from tillroll.llm.quoted_chat import link_quotes
 from tillroll.llm.token_counts import WindowCounter, count_tokens
 from tillroll.llm.words import word_hashes
+from tillroll.operators.components import connected_components
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -104,12 +104,22 @@ def test_token_counts_match_the_library(spark, model, model_path):
         assert found[i] == (len((text or "").encode()), n, n > 5)
 
 
+def test_long_texts_that_begin_with_a_lone_marker(model, model_path):
+    with open(model_path, "rb") as file:
+        counter = WindowCounter(file.read())
+    texts = [first + made_up_text(3, 4000) for first in ("\n", "\t", "7", "漢", "👍", " ", "  ", "▁", "a", "é", "\x00", "")]
+    assert min(map(len, texts)) > counter.window
+    assert [int(n) for n in counter.counts(texts)] == [len(model.encode(t)) for t in texts]
+
+
 @pytest.mark.parametrize("window", [12, 40, 300])
 def test_windows_splice_to_the_whole_text(model, model_path, window):
     with open(model_path, "rb") as file:
         counter = WindowCounter(file.read(), window=window, overlap=4)
     texts = [made_up_text(i, 60) for i in range(8)]
     texts += ["é漢字 " * 50, "x" * 500, " " * 200, "a  b   c" * 40, "no-space-" * 30 + " end", "\n".join(texts)]
+    draw = random.Random(window)
+    texts += ["".join(draw.choices("ab é漢\n1 ", k=draw.randint(1, 400))) for _ in range(200)]
     assert [int(n) for n in counter.counts(texts)] == [len(model.encode(t)) for t in texts]
 
 
@@ -117,7 +127,7 @@ def test_scores_match_a_plain_model(spark):
     texts = [None, "", "a b a c", "A b", "b a", "a b zzz"]
     trained = [0, 1, 2, 3]
     found = results(
-        score_texts(frame(spark, texts), F.col("doc_id").isin(trained), prior=5.0),
+        score_texts(frame(spark, texts), F.col("doc_id").isin(trained), order=2, prior=5.0),
         "n_tokens", "n_known", "train_tokens", "base_score", "score",
     )
     tokens = [(t or "").lower().split() + ["</end>"] for t in texts]

@@ -66,5 +66,5 @@ def test_a_full_table_starts_anew_without_changing_ids(tokenizer_path, monkeypat
         codes = WordCodes(file.read())
     text = b"one two three one two four five one"
     library = Tokenizer.from_file(tokenizer_path)
-    assert np.frombuffer(codes.encode(text)[0], "<u4").tolist() == library.encode(text.decode(), add_special_tokens=False).ids
+    assert np.frombuffer(codes.encode(text), "<u4").tolist() == library.encode(text.decode(), add_special_tokens=False).ids
     assert len(codes) <= 3

@@ -25,10 +25,19 @@ _TABLE_CHARS = 4_000_000  # and their characters, as a text without spaces is on
 _SLICE_CHARS = 1_000_000  # text encoded at once
 
 
+def _extended(values: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``values`` with ``more`` after the first ``used``; the space doubles when it runs out."""
+    if used + len(more) > len(values):
+        values = np.concatenate([values[:used], np.zeros(used + 2 * len(more), dtype=values.dtype)])
+    values[used : used + len(more)] = more
+    return values
+
+
 class ChunkTable:
     """Distinct chunks seen so far, with their ids and decoded text."""
 
-    def __init__(self, model: bytes):
+    def __init__(self, model: bytes, decoding: bool = True):
+        self.decoding = decoding
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.model.id_to_piece(i) for i in range(len(self.model))]
         if any(re.search(f"[^{MARKER}]{MARKER}", p) for p in pieces):
@@ -49,12 +58,13 @@ class ChunkTable:
         ids = [x if c else lone for c, x in zip(chunks, self.model.encode(chunks, num_threads=1), strict=True)]
         self.chars += sum(map(len, chunks))
         self.rows.update(zip(chunks, range(len(self.rows), len(self.rows) + len(chunks)), strict=True))
-        # Most chunks decode to themselves and share one string.
-        self.decoded += [c if c == d else d for c, d in zip(chunks, self.model.decode(ids, num_threads=1), strict=True)]
+        if self.decoding:  # most chunks decode to themselves and share one string
+            self.decoded += [c if c == d else d for c, d in zip(chunks, self.model.decode(ids, num_threads=1), strict=True)]
         lengths = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids))
         flat = np.fromiter((i for x in ids for i in x), dtype=np.int32, count=int(lengths.sum()))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
-        self.ids = np.concatenate([self.ids, flat])
+        used, size = len(self.rows) - len(chunks), int(self.starts[len(self.rows) - len(chunks)])
+        self.starts = _extended(self.starts, used + 1, size + np.cumsum(lengths))
+        self.ids = _extended(self.ids, size, flat)
 
     @staticmethod
     def chunks(text: str) -> list[str]:

@@ -26,7 +26,7 @@ class WindowCounter:
     """Counts a text's tokens while encoding at most a window at once."""
 
     def __init__(self, model: bytes, window: int = 16_384, overlap: int = 256):
-        self.table, self.window, self.overlap = ChunkTable(model), window, overlap
+        self.table, self.window, self.overlap = ChunkTable(model, decoding=False), window, overlap
         pieces = self.table.model
         # Bytes of text that each piece covers; a marker covers a space.
         self.covers = np.array(
@@ -47,7 +47,8 @@ class WindowCounter:
                 at -= 1
             return min(at, len(data))
 
-        total, done, low, overlap = 0, 0, 0, self.overlap
+        # A first marker that stands alone ends at 0, so counting starts before it.
+        total, done, low, overlap = 0, -1, 0, self.overlap
         high = cut(self.window)
         ends = self._ends(data[:high].decode(), 0)
         while high < len(data):

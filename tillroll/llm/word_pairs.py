@@ -15,18 +15,19 @@ import json
 import re
 import struct
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from tillroll.llm.words import text_buffers
+from tillroll.llm.words import row_slices, text_buffers
 
-_TABLE_ROWS = 800_000  # distinct stretches and words held at once; a fuller table starts anew
+_TABLE_ROWS = 1_200_000  # distinct stretches and words held at once; a fuller table starts anew
 _TABLE_BYTES = 16_000_000  # and their length, as a text without white space is one stretch
 _SLICE_BYTES = 2_000_000  # text encoded between two results
 
@@ -69,13 +70,14 @@ def merge_pairs(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[s
 
 
 class WordCodes(dict):
-    """Ids and decoded text of each distinct stretch of text, made when first asked for.
+    """Ids of each distinct stretch of text, made when first asked for.
 
     Ids are packed as little-endian unsigned 32-bit integers.  ``definition`` is
     the JSON of a tokenizer whose words don't reach across white space."""
 
     def __init__(self, definition: str):
-        model, added = (json.loads(definition)[k] for k in ("model", "added_tokens"))
+        settings = json.loads(definition)
+        model, added = settings["model"], settings["added_tokens"]
         self.tokenizer = Tokenizer.from_str(definition)
         if self.tokenizer.decoder is not None or model["type"] != "BPE" or model["continuing_subword_prefix"]:
             raise ValueError("this tokenizer isn't byte-pair encoding with word ends")
@@ -89,6 +91,12 @@ class WordCodes(dict):
         self.added = {t["content"] for t in added}
         longest_first = sorted(self.added, key=len, reverse=True)
         self.split_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else lambda text: [text]
+        # Letters, digits and signs of ASCII are only lower-cased before the pattern splits them.
+        steps = [n["type"] for n in settings["normalizer"].get("normalizers", ())]
+        split, *rest = settings["pre_tokenizer"].get("pretokenizers", [{}])
+        if steps != ["NFC", "Replace", "Lowercase"] or split.get("behavior") != "Removed" or [r["type"] for r in rest] != ["ByteLevel"]:
+            raise ValueError("this tokenizer normalizes or splits text in another way")
+        self.ascii_words = regex.compile(split["pattern"]["Regex"]).findall
         self.words: dict[str, bytes] = {}
         self.size = 0
 
@@ -106,29 +114,35 @@ class WordCodes(dict):
         for part in self.split_added(text):
             if part in self.added:
                 yield self._pack([part])
-            elif part:
+            elif part.isascii() and part.isprintable():
+                yield from map(self._word, self.ascii_words(part.lower()))
+            else:
                 normal = self.tokenizer.normalizer.normalize_str(part)
                 for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal):
                     yield self._word(word)
 
-    def decode(self, packed: bytes) -> str:
-        """The text of packed ids, as this kind of tokenizer gives it: tokens with spaces between them."""
-        return " ".join([self.names[i] for i in memoryview(packed).cast("I")])
-
-    def __missing__(self, stretch: bytes) -> tuple[bytes, str]:
+    def __missing__(self, stretch: bytes) -> bytes:
         if len(self) + len(self.words) >= _TABLE_ROWS or self.size > _TABLE_BYTES:
             self.clear()
             self.words.clear()
             self.size = 0
-        packed = b"".join(self._stretch(stretch.decode()))
-        self[stretch] = coded = (packed, self.decode(packed))
+        self[stretch] = packed = b"".join(self._stretch(stretch.decode()))
         self.size += len(stretch)
-        return coded
+        return packed
+
+    def encode(self, text: bytes) -> bytes:
+        """Packed ids of a whole text in UTF-8."""
+        return b"".join([self[stretch] for stretch in text.split()])
+
+    def decode(self, packed: bytes) -> str:
+        """The text of packed ids, as this kind of tokenizer gives it: tokens with spaces between them."""
+        return " ".join(map(self.names.__getitem__, memoryview(packed).cast("I")))
+
 
-    def encode(self, text: bytes) -> tuple[bytes, str]:
-        """Packed ids of a whole text in UTF-8, and what they decode to."""
-        coded = [self[stretch] for stretch in text.split()]
-        return b"".join([ids for ids, _ in coded]), " ".join([decoded for _, decoded in coded if decoded])
+@lru_cache(maxsize=1)
+def _codes(definition: str) -> WordCodes:
+    """The table of a Python worker, which its tasks share."""
+    return WordCodes(definition)
 
 
 def encode_words(documents: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
@@ -144,18 +158,14 @@ def encode_words(documents: DataFrame, tokenizer_path: str, text: str = "text")
     names = [*kept.columns, "token_ids", "decoded_text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes(definition)
+        codes = _codes(definition)
         for batch in batches:
             offsets, data = text_buffers(batch.column(place))
-            first = 0
-            while first < len(batch):
-                last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + _SLICE_BYTES)) - 1)
+            for first, last in row_slices(offsets, _SLICE_BYTES):
                 rows = zip(offsets[first:last], offsets[first + 1 : last + 1], strict=True)
-                coded = [codes.encode(data[a:b].tobytes()) for a, b in rows]
-                ids = pa.array([c[0] for c in coded], pa.binary())
-                decoded = pa.array([c[1] for c in coded], pa.string())
-                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, ids, decoded], names)
-                first = last
+                packed = [codes.encode(data[a:b].tobytes()) for a, b in rows]
+                decoded = pa.array(map(codes.decode, packed), pa.string())
+                yield pa.RecordBatch.from_arrays([*batch.slice(first, last - first).columns, pa.array(packed, pa.binary()), decoded], names)
 
     schema = T.StructType([*kept.schema.fields]).add("token_ids", "binary").add("decoded_text", "string")
     return kept.mapInArrow(run, schema)
