@@ -31,10 +31,13 @@ def test_merges_take_the_leftmost_pair_of_lowest_rank():
     draw = random.Random(5)
     for _ in range(400):
         pieces = ["a", "b", "c", "ab", "aa", "bc", "aab", "ca"]
-        pairs = [(x, y) for x in pieces for y in pieces]
-        ranks = {p: i for i, p in enumerate(draw.sample(pairs, draw.randint(0, 30)))}
+        pairs = draw.sample([(x, y) for x in pieces for y in pieces], draw.randint(0, 30))
+        names = sorted({*pieces, *(x + y for x, y in pairs)})
+        number = {n: i for i, n in enumerate(names)}
+        ranks = {number[x] << 32 | number[y]: rank for rank, (x, y) in enumerate(pairs)}
         word = draw.choices("abc", k=draw.randint(1, 40))
-        assert merge_pairs(word, ranks) == merged_plainly(word, ranks)
+        found = merge_pairs([number[c] for c in word], ranks, [number[x + y] for x, y in pairs])
+        assert [names[i] for i in found] == merged_plainly(word, {p: rank for rank, p in enumerate(pairs)})
 
 
 #: Made-up texts: every kind of white space, contractions, digits, marks, special tokens and their parts.

@@ -16,7 +16,6 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -32,41 +31,52 @@ _TABLE_BYTES = 16_000_000  # and their length, as a text without white space is
 _SLICE_BYTES = 2_000_000  # text encoded between two results
 
 
-def merge_pairs(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merges adjacent symbols until no pair has a rank."""
+def merge_pairs(symbols: list[int], ranks: dict[int, int], merged: list[int]) -> list[int]:
+    """Merges adjacent symbols until no pair has a rank.
+
+    ``ranks`` has the rank of each pair, left * 2**32 + right, and ``merged``
+    the symbol that each rank makes."""
     count = len(symbols)
-    size = 1 << max(0, count - 2).bit_length()
-    never = len(ranks) * count  # above any leaf
-    symbols, before, after = list(symbols), list(range(-1, count - 1)), list(range(1, count + 1))
+    if count < 2:
+        return symbols
+    size = 1 << (count - 2).bit_length()
+    never = len(merged) * count  # above any leaf
+    before, after = list(range(-1, count - 1)), list(range(1, count + 1))
     # A leaf holds the rank of the pair that starts at a symbol, and then its position.
-    leaves = [ranks[pair] * count + at if pair in ranks else never for at, pair in enumerate(pairwise(symbols))]
-    tree = [never] * size + leaves + [never] * (size - len(leaves))
+    tree = [never] * (2 * size)
+    for at in range(count - 1):
+        rank = ranks.get(symbols[at] << 32 | symbols[at + 1])
+        if rank is not None:
+            tree[size + at] = rank * count + at
     for node in range(size - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
 
+    gone = set()
     while tree[1] < never:
-        at = tree[1] % count
-        gone = after[at]
-        symbols[at] += symbols[gone]
-        symbols[gone] = ""
-        after[at] = after[gone]
-        if after[at] < count:
-            before[after[at]] = at
-        for place in (gone, at, before[at]):
+        rank, at = divmod(tree[1], count)
+        symbols[at] = merged[rank]
+        lost = after[at]
+        gone.add(lost)
+        following = after[at] = after[lost]
+        if following < count:
+            before[following] = at
+        for place in (lost, at, before[at]):
             if place < 0 or place > count - 2:
                 continue
             value = never
-            if place != gone and after[place] < count:
-                rank = ranks.get((symbols[place], symbols[after[place]]))
-                value = never if rank is None else rank * count + place
+            if place != lost and after[place] < count:
+                rank = ranks.get(symbols[place] << 32 | symbols[after[place]])
+                if rank is not None:
+                    value = rank * count + place
             node = place + size
             while node and tree[node] != value:
                 tree[node] = value
                 other = tree[node ^ 1]
-                value = other if other < value else value
+                if other < value:
+                    value = other
                 node >>= 1
-    return [s for s in symbols if s]
+    return [s for at, s in enumerate(symbols) if at not in gone]
 
 
 class WordCodes(dict):
@@ -83,10 +93,11 @@ class WordCodes(dict):
             raise ValueError("this tokenizer isn't byte-pair encoding with word ends")
         if any(t["normalized"] or t["lstrip"] or t["rstrip"] or t["single_word"] for t in added):
             raise ValueError("this tokenizer's added tokens depend on the text around them")
-        merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
-        self.ranks = {tuple(m): rank for rank, m in enumerate(merges)}
         self.word_end = model["end_of_word_suffix"] or ""
-        self.ids = model["vocab"] | {t["content"]: t["id"] for t in added}
+        self.ids = ids = model["vocab"] | {t["content"]: t["id"] for t in added}
+        merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
+        self.ranks = {ids[a] << 32 | ids[b]: rank for rank, (a, b) in enumerate(merges)}
+        self.merged = [ids[a + b] for a, b in merges]
         self.names = {i: name for name, i in self.ids.items()}
         self.added = {t["content"] for t in added}
         longest_first = sorted(self.added, key=len, reverse=True)
@@ -100,20 +111,19 @@ class WordCodes(dict):
         self.words: dict[str, bytes] = {}
         self.size = 0
 
-    def _pack(self, tokens: list[str]) -> bytes:
-        return struct.pack(f"<{len(tokens)}I", *[self.ids[t] for t in tokens])
-
     def _word(self, word: str) -> bytes:
         found = self.words.get(word)
         if found is None:
-            found = self.words[word] = self._pack(merge_pairs([*word[:-1], word[-1] + self.word_end], self.ranks))
+            letters = [self.ids[letter] for letter in word[:-1]]
+            ids = merge_pairs([*letters, self.ids[word[-1] + self.word_end]], self.ranks, self.merged)
+            found = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
             self.size += len(word)
         return found
 
     def _stretch(self, text: str) -> Iterator[bytes]:
         for part in self.split_added(text):
             if part in self.added:
-                yield self._pack([part])
+                yield struct.pack("<I", self.ids[part])
             elif part.isascii() and part.isprintable():
                 yield from map(self._word, self.ascii_words(part.lower()))
             else:
