@@ -35,14 +35,14 @@ def plain_scores(texts: dict[int, str | None], trained: set[int], order: int, pr
         yield i, (len(words), sum(counts[(w,)] > 0 for w in words), total, base, score)
 
 
-@pytest.mark.parametrize(("order", "size"), [(1, 10**6), (3, 10**6), (3, 900), (4, 400)])
+@pytest.mark.parametrize(("order", "size"), [(1, 10**6), (3, 900), (4, 400), (3, 100)])
 def test_scores_match_a_plain_model_over_any_number_of_bundles(spark, monkeypatch, order, size):
-    monkeypatch.setattr("tillroll.llm.ngram_model.BUNDLE_BYTES", size)
+    monkeypatch.setattr("tillroll.llm.ngram_model.BUNDLE_BYTES", size)  # many bundles, of one partition each
     draw = random.Random(order * size)
     texts = {i: " ".join(draw.choices(["a", "B", "b", "the", "é", "x\ty", str(i)], k=draw.randint(0, 40))) for i in range(80)}
     texts |= {100: None, 101: "", 102: " \n ", 103: "a b the " * 300, 104: "same text", 105: "same text", 106: "never seen\x00"}
     trained = {i for i in texts if i % 7 != 2 and i != 106}
-    frame = spark.createDataFrame([(i, t, "clash", 1, 1) for i, t in texts.items()], ROWS)
+    frame = spark.createDataFrame([(i, t, "clash", 1, 1) for i, t in texts.items()], ROWS).repartition(13, "doc_id")
     found = {r["doc_id"]: tuple(r)[2:] for r in score_texts(frame, F.col("doc_id").isin(*trained), order, 2.0).collect()}
     expected = dict(plain_scores(texts, trained, order, 2.0))
     assert found.keys() == expected.keys()

@@ -10,8 +10,8 @@ arc leads to the next state.
 The automaton never has to fit in one place.  Documents are gathered in bundles
 of bounded size, and a bundle gets only the arcs that its texts can reach.  They
 come level by level, first words, then pairs and so on.  An n-gram is looked up
-only if both its parts also occur in training texts of other bundles; otherwise
-the bundle has seen all of its occurrences itself.  Lookups are summed in hash
+only if other bundles have both of its parts too; otherwise no other bundle can
+have it.  Lookups are summed in hash
 ranges, of which there are as many as bundles.
 """
 
@@ -23,24 +23,47 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.words import ngram_hashes, row_slices, text_buffers, word_hashes
 
-BUNDLE_BYTES = 6_000_000  # text that one task scores at once
+BUNDLE_BYTES = 12_000_000  # text that one task scores at once
 _END = np.uint64(0x5BD1E9955BD1E995)  # stands for the end of a text
-_KEY_BYTES = 6  # of an n-gram's hash, besides the bits that name its range
+# Bits of a hash that are kept besides those that name its range.  Two words share
+# them with a chance of 2**-48, two longer n-grams with 2**-36.
+_WORD_BITS, _GRAM_BITS = 48, 36
+_PARCEL_BYTES = 1_000_000  # text that is compressed and moved together
 _SLICE = 1 << 17  # tokens whose arcs are held as Python numbers at once
 
 
+def squeezed(data: bytes) -> bytes:
+    return zstandard.ZstdCompressor(3).compress(data)
+
+
+def opened(data: bytes) -> bytes:
+    return zstandard.ZstdDecompressor().decompress(data)
+
+
 def packed(counts: np.ndarray) -> bytes:
     """Counts in as few bytes each as the largest needs."""
-    return counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes()
+    return squeezed(counts.astype(np.min_scalar_type(int(counts.max(initial=0)))).tobytes())
 
 
 def unpacked(data: bytes, count: int) -> np.ndarray:
-    return np.frombuffer(data, f"u{len(data) // max(1, count)}" if count else "u1").astype(np.int64)
+    data = opened(data)
+    return np.frombuffer(data, f"u{len(data) // count}" if count else "u1").astype(np.int64)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as differences, byte by byte, so that the bytes all of them lack compress to nothing."""
+    return squeezed(np.diff(keys, prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpacked_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(opened(data), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel(), dtype=np.uint64)
 
 
 class Grams(NamedTuple):
@@ -50,8 +73,8 @@ class Grams(NamedTuple):
     where: np.ndarray  # which n-gram ends there
     own: np.ndarray  # their counts in the bundle's training texts
     asked: np.ndarray  # whether they must be looked up
-    keys: np.ndarray  # hashes of those
-    ranges: np.ndarray  # and their hash ranges
+    keys: np.ndarray  # hashes of those, within their ranges
+    ranges: np.ndarray  # and these hash ranges
 
 
 class Bundle:
@@ -65,32 +88,32 @@ class Bundle:
         self.place = np.arange(len(self.tokens)) - np.repeat(self.offsets[:-1], lengths)
         self.trained = np.repeat(texts["trained"].to_numpy(), lengths)
         self.bits = bits
-        # Of the n-gram that ends at a token: its count in all training texts and in those of the bundle.
+        # Of each level, the training count of the n-gram that ends at a token; of the last, whether other bundles have it.
         self.totals: list[np.ndarray] = []
-        self.own: list[np.ndarray] = []
+        self.shared = np.zeros(0, dtype=bool)
 
     def grams(self) -> Grams:
         """The n-grams of the next level."""
         order = len(self.totals) + 1
         ends = np.flatnonzero(self.place >= order - 1)
         hashes = ngram_hashes(self.tokens, order)[ends - order + 1]
-        spare = max(0, 64 - 8 * _KEY_BYTES - self.bits)
-        distinct, where = np.unique(hashes >> np.uint64(spare), return_inverse=True)
+        kept = min(64 - self.bits, _WORD_BITS if order == 1 else _GRAM_BITS)
+        distinct, where = np.unique(hashes >> np.uint64(64 - self.bits - kept), return_inverse=True)
         own = np.bincount(where, weights=self.trained[ends], minlength=len(distinct)).astype(np.int64)
         asked = np.ones(len(distinct), dtype=bool)
         if order > 1:
-            elsewhere = self.totals[-1] > self.own[-1]
-            asked[where] = elsewhere[ends] & elsewhere[ends - 1]
-        ranges = (distinct >> np.uint64(min(8 * _KEY_BYTES, 64 - self.bits))).astype(np.int64)
-        return Grams(ends, where, own, asked, distinct[asked], ranges[asked])
+            asked[where] = self.shared[ends] & self.shared[ends - 1]
+        keys = distinct[asked]
+        return Grams(ends, where, own, asked, keys & np.uint64((1 << kept) - 1), (keys >> np.uint64(kept)).astype(np.int64))
 
     def learn(self, grams: Grams, answers: np.ndarray) -> None:
-        """Takes the total counts of the n-grams that were looked up."""
-        totals = grams.own.copy()
-        totals[grams.asked] = answers
-        for values, known in ((totals, self.totals), (grams.own, self.own)):
-            known.append(np.zeros(len(self.tokens), dtype=np.int64))
-            known[-1][grams.ends] = values[grams.where]
+        """Takes what :func:`_answers` gives for the n-grams that were looked up."""
+        totals, shared = grams.own.copy(), np.zeros(len(grams.own), dtype=bool)
+        totals[grams.asked], shared[grams.asked] = answers >> 1, answers & 1
+        self.totals.append(np.zeros(len(self.tokens), dtype=np.int64))
+        self.totals[-1][grams.ends] = totals[grams.where]
+        self.shared = np.zeros(len(self.tokens), dtype=bool)
+        self.shared[grams.ends] = shared[grams.where]
 
     def scores(self, base: np.ndarray, prior: float) -> list[float]:
         """Log10 probability of each text.
@@ -130,22 +153,48 @@ def _lookups(grams: Grams) -> Iterator[dict]:
     """Keys and own counts of the looked-up n-grams, one row for each range that has any."""
     own = grams.own[grams.asked]
     cuts = np.flatnonzero(np.diff(grams.ranges, prepend=-1, append=-1))
-    keys = np.ascontiguousarray(grams.keys, "<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES]
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        yield {"range": int(grams.ranges[a]), "keys": keys[a:b].tobytes(), "counts": packed(own[a:b])}
+        yield {"range": int(grams.ranges[a]), "keys": packed_keys(grams.keys[a:b]), "counts": packed(own[a:b])}
 
 
 def _summed(asked: pa.Table) -> tuple[list[int], np.ndarray, np.ndarray]:
     """Number of keys in each row, which distinct n-gram each key is, and the total counts of these."""
-    keys = [np.frombuffer(k.as_py(), np.uint8).reshape(-1, _KEY_BYTES) for k in asked["keys"]]
+    keys = [unpacked_keys(k.as_py()) for k in asked["keys"]]
     counts = [unpacked(c.as_py(), len(k)) for c, k in zip(asked["counts"], keys, strict=True)]
-    wide = np.zeros((sum(map(len, keys)), 8), dtype=np.uint8)
-    wide[:, :_KEY_BYTES] = np.concatenate([wide[:0, :_KEY_BYTES], *keys])
-    distinct, where = np.unique(wide.view("<u8").ravel(), return_inverse=True)
+    distinct, where = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *keys]), return_inverse=True)
     weights = np.concatenate([np.zeros(0), *counts])
     return list(map(len, keys)), where, np.bincount(where, weights=weights, minlength=len(distinct)).astype(np.int64)
 
 
+def _answers(asked: pa.Table) -> list[np.ndarray]:
+    """For the keys of each row twice the total count, plus one if other bundles have the n-gram too."""
+    sizes, where, totals = _summed(asked)
+    answers = 2 * totals + (np.bincount(where, minlength=len(totals)) > 1)
+    return np.split(answers[where], np.cumsum(sizes)[:-1]) if sizes else []
+
+
+def _bundled(rows: DataFrame, bundles: int) -> DataFrame:
+    """``bundle`` and ``rows``: the texts in compressed parcels, dealt out evenly."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Steps of the golden ratio spread the partitions' first parcels over the bundles.
+        number = int(TaskContext.get().partitionId() * 0.6180339887498949 * bundles)
+        for batch in batches:
+            for first, last in row_slices(text_buffers(batch.column(1))[0], _PARCEL_BYTES):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema) as stream:
+                    stream.write_batch(batch.slice(first, last - first))
+                parcel = squeezed(sink.getvalue())
+                yield pa.RecordBatch.from_pydict({"bundle": pa.array([number % bundles], pa.int32()), "rows": [parcel]})
+                number += 1
+
+    return rows.mapInArrow(pack, "bundle int, rows binary")
+
+
+def _unbundled(parcels: pa.Table) -> pa.Table:
+    return pa.concat_tables([pa.ipc.open_stream(opened(p.as_py())).read_all() for p in parcels["rows"]])
+
+
 def _training_size(rows: DataFrame, bits: int) -> tuple[int, int]:
     """How many tokens the training texts have, and how many different ones."""
 
@@ -174,16 +223,16 @@ def score_texts(documents: DataFrame, trained: Column, order: int = 3, prior: fl
     counts as empty text, which is an end alone.  Repeated rows count and are
     scored each.  If ``trained`` is null, the row is not learned from.  Without
     rows the result is empty.  Other columns don't matter."""
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(trained, F.lit(False)).alias("trained"))
+    learned = F.coalesce(trained, F.lit(False)).alias("trained")
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), learned)
     size = rows.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     bundles = size // BUNDLE_BYTES + 1
     bits = int(bundles).bit_length()  # as many hash ranges as bundles, or up to twice as many
-    spread = F.pmod(F.xxhash64("doc_id", "text"), F.lit(bundles)).cast("int")
-    bundled = rows.withColumn("bundle", spread).groupBy("bundle")
+    bundled = _bundled(rows, bundles).groupBy("bundle")
     tokens, vocabulary = _training_size(rows, bits)
 
     def informed(texts: pa.Table, answers: pa.Table) -> tuple[Bundle, list[dict]]:
-        """A bundle with all levels answered so far, and rows that pass the answers on."""
+        """The bundle of ``texts`` with all levels answered so far, and rows that pass the answers on."""
         bundle, carried = Bundle(texts, bits), []
         for level in range(1, max(answers["level"].to_pylist()) + 1):
             own = answers.filter(pc.equal(answers["level"], level)).sort_by("range")
@@ -198,19 +247,19 @@ def score_texts(documents: DataFrame, trained: Column, order: int = 3, prior: fl
         """Look-ups of the next level; what is known already takes the same way and comes back with the answers."""
         name = key[0].as_py()
         here = {"bundle": name, "range": name % (1 << bits)}
-        level = len(carried) + 1
-        lookups = [{"level": level, **r} for r in _lookups(bundle.grams())] or [{"level": level, "keys": b"", "counts": b""}]
-        return pa.Table.from_pylist([here | row for row in [*carried, *lookups]], schema=_ASKED)
+        level, none = len(carried) + 1, np.zeros(0, dtype=np.uint64)
+        lookups = list(_lookups(bundle.grams())) or [{"keys": packed_keys(none), "counts": packed(none)}]
+        return pa.Table.from_pylist([here | {"level": level} | row for row in [*carried, *lookups]], schema=_ASKED)
 
     def answer(key: tuple, asked: pa.Table) -> pa.Table:
         fresh, known = asked.filter(asked["keys"].is_valid()), asked.filter(asked["keys"].is_null())
-        sizes, where, totals = _summed(fresh)
-        parts = np.split(totals[where], np.cumsum(sizes)[:-1]) if sizes else []
-        fresh = fresh.select(["bundle", "level", "range"]).append_column("counts", pa.array([packed(p) for p in parts], pa.binary()))
+        answers = pa.array([packed(a) for a in _answers(fresh)], pa.binary())
+        fresh = fresh.select(["bundle", "level", "range"]).append_column("counts", answers)
         known = known.set_column(0, "range", pa.array([-1] * len(known), pa.int32())).select(fresh.column_names)
         return pa.concat_tables([fresh, known])
 
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def score(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        texts = _unbundled(parcels)
         bundle, _ = informed(texts, answers)
         known = bundle.totals[0]
         base = (known + 1) / (tokens + vocabulary + 1)
@@ -227,12 +276,19 @@ def score_texts(documents: DataFrame, trained: Column, order: int = 3, prior: fl
             }
         )
 
-    asked_schema, answer_schema = "range int, bundle int, level int, keys binary, counts binary", "bundle int, level int, range int, counts binary"
-    asked = bundled.applyInArrow(lambda key, texts: ask(key, Bundle(texts, bits), []), asked_schema)
+    def ask_first(key: tuple, parcels: pa.Table) -> pa.Table:
+        return ask(key, Bundle(_unbundled(parcels), bits), [])
+
+    def ask_next(key: tuple, parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        return ask(key, *informed(_unbundled(parcels), answers))
+
+    asked_schema = "range int, bundle int, level int, keys binary, counts binary"
+    answer_schema = "bundle int, level int, range int, counts binary"
+    asked = bundled.applyInArrow(ask_first, asked_schema)
     for level in range(1, order + 1):
         answered = asked.groupBy("range").applyInArrow(answer, answer_schema).groupBy("bundle")
         if level < order:
-            asked = bundled.cogroup(answered).applyInArrow(lambda key, texts, answers: ask(key, *informed(texts, answers)), asked_schema)
+            asked = bundled.cogroup(answered).applyInArrow(ask_next, asked_schema)
     kind = documents.schema["doc_id"].dataType.simpleString()
     columns = "trained boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return bundled.cogroup(answered).applyInArrow(score, f"doc_id {kind}, {columns}")
