@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm.ngram_model import score_texts
+from tillroll.llm.ngram_model import Bundle, score_texts
 
 ROWS = "doc_id long, text string, trained string, bundle int, level int"
 
@@ -50,6 +52,19 @@ def test_scores_match_a_plain_model_over_any_number_of_bundles(spark, monkeypatc
         assert found[i] == pytest.approx(expected[i]), texts[i]
 
 
+def test_lookups_do_not_depend_on_the_order_of_texts(monkeypatch):
+    monkeypatch.setattr("tillroll.llm.ngram_model._GRAM_BITS", 8)  # so that many n-grams share a key
+    draw = random.Random(1)
+    texts = [" ".join(draw.choices("abcdefghij", k=30)) for _ in range(50)]
+    bundles = [Bundle(pa.table({"text": t, "trained": [True] * len(t)}), 0) for t in (texts, texts[::-1])]
+    for _ in range(3):
+        first, second = (b.grams() for b in bundles)
+        assert np.array_equal(first.keys, second.keys)
+        answers = np.random.default_rng(2).integers(0, 9, len(first.keys))
+        for bundle, grams in zip(bundles, (first, second), strict=True):
+            bundle.learn(grams, answers)
+
+
 def test_no_rows_and_nothing_to_learn_from(spark):
     frame = spark.createDataFrame([(1, "a b", "", 0, 0)], ROWS)
     assert score_texts(frame.where("false"), F.lit(True)).collect() == []

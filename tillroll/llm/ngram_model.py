@@ -100,9 +100,9 @@ class Bundle:
         kept = min(64 - self.bits, _WORD_BITS if order == 1 else _GRAM_BITS)
         distinct, where = np.unique(hashes >> np.uint64(64 - self.bits - kept), return_inverse=True)
         own = np.bincount(where, weights=self.trained[ends], minlength=len(distinct)).astype(np.int64)
-        asked = np.ones(len(distinct), dtype=bool)
-        if order > 1:
-            asked[where] = self.shared[ends] & self.shared[ends - 1]
+        asked = np.full(len(distinct), order == 1)
+        if order > 1:  # where n-grams share a key, one that must be looked up is enough, in whatever order texts come
+            asked[where[self.shared[ends] & self.shared[ends - 1]]] = True
         keys = distinct[asked]
         return Grams(ends, where, own, asked, keys & np.uint64((1 << kept) - 1), (keys >> np.uint64(kept)).astype(np.int64))
 
