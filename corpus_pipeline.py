@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.exact_duplicates import exact_duplicates
 from tillroll.llm.jobs import MIX_REST, MIX_WEIGHTS, piece_model
-from tillroll.llm.language import UNDETERMINED, fit_language_model, predict_language
+from tillroll.llm.language import UNDETERMINED, fit_language_model, has_letters, predict_language
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.pieces import encode_and_decode
@@ -22,26 +22,48 @@ from tillroll.session import stored
 from tillroll.sources.pos import read_table
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents that ``decisions`` doesn't drop; rows without a doc_id stay."""
-    dropped = stored(decisions.where(~F.col("kept")).select("doc_id").distinct(), "dropped_documents")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops texts in which no language can be told: null, empty or without letters."""
-    found = predict_language(docs, fit_language_model(docs))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    """Drops texts in which no language can be told: null, empty or without letters.
+
+    A language that is told rejects nothing, whichever it is.  If no document
+    has a ``lang`` to learn from, texts with letters stay as well."""
+    model = fit_language_model(docs)
+    if model is None:
+        return docs.where(has_letters("text"))
+    return predict_language(docs, model).where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
-    return _without(docs, exact_duplicates(docs))
+    """Keeps one row of each text, also where rows are repeated under one doc_id."""
+    groups = exact_duplicates(docs).where("group_size > 1").groupBy("text_sha256")
+    chosen = F.count_if(F.col("kept"))
+    groups = stored(groups.agg(F.first("keep_id").alias("keep_id"), chosen.alias("rows_kept")), "repeated_texts")
+    digests = docs.withColumn("text_sha256", F.sha2(F.coalesce("text", F.lit("")), 256))
+    left = digests.join(groups, "text_sha256", "left").where(
+        F.col("rows_kept").isNull() | F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    )
+    if groups.where("rows_kept > 1").isEmpty():
+        return left.select(docs.columns)
+    several = F.coalesce(F.col("rows_kept") > 1, F.lit(False))
+    return left.where(~several).unionByName(left.where(several).dropDuplicates(["text_sha256"])).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps one document of each group of similar texts."""
-    return _without(docs, near_duplicates(docs))
+    """Keeps one document of each group of similar texts.
+
+    Different texts under one doc_id, or without any, are documents of their
+    own: a hash of id and text stands in for their doc_id."""
+    shared = docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL")
+    shared = stored(shared.select(F.col("doc_id").alias("shared_id")), "shared_ids")
+    own = F.col("doc_id").eqNullSafe(F.col("shared_id"))
+    if shared.isEmpty():
+        keyed = docs.withColumn("row_key", F.col("doc_id"))
+    else:
+        found = docs.join(shared.withColumn("is_shared", F.lit(True)), own, "left")
+        keyed = found.withColumn("row_key", F.when(F.col("is_shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
+    decisions = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    dropped = stored(decisions.where(~F.col("kept")).select(F.col("doc_id").alias("row_key")).distinct(), "dropped_documents")
+    return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
