@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.exact_duplicates import CountingQuotientFilter, exact_duplicates
 from tillroll.llm.language import fit_language_model, predict_language
 from tillroll.llm.mixing import mix_sources, poisson_steps
-from tillroll.llm.near_duplicates import near_duplicates, overlap, shingle_sets, sketch
+from tillroll.llm.near_duplicates import BLOCK, _in_blocks, near_duplicates, overlap, shingle_sets, sketch
 from tillroll.llm.near_vectors import near_duplicate_vectors
 from tillroll.llm.ngram_model import score_texts
 from tillroll.llm.personal_data import find_personal_data
@@ -338,3 +338,19 @@ def test_equal_texts_are_told_apart_by_what_they_answer(spark):
 )
 def test_empty_tables_give_empty_results(spark, operator):
     assert operator(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_large_bands_send_each_text_about_once(spark):
+    band = spark.range(20_000).select(
+        F.lit(1).alias("band"), F.col("id").alias("doc_id"), (F.col("id") == 7).alias("stray"),
+        F.lit(20_000).alias("texts"), F.lit(1).alias("strays"),
+    )
+    assert 20_000 < _in_blocks(band).count() <= 20_000 + 20_000 / BLOCK + 1
+
+
+def test_languages_share_a_bounded_sample(spark):
+    # Made-up languages: each is one word.
+    rows = [(i, f"word{i % 50:02d} " * 5, f"l{i % 50:02d}", None, 0) for i in range(1000)]
+    df = spark.createDataFrame(rows, DOCS)
+    model = fit_language_model(df, per_language=1000, most=500)
+    assert 40 <= len(model.languages) <= 50

@@ -125,15 +125,18 @@ class LanguageModel:
         return found, score
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None:
-    """Fits the model on about ``per_language`` documents of each ``lang``.
+def fit_language_model(labelled: DataFrame, per_language: int = 1000, most: int = 10_000) -> LanguageModel | None:
+    """Fits the model on about ``per_language`` documents of each ``lang``, and
+    on fewer of each if that would make more than ``most`` in all.
 
-    The sample is chosen by a hash of doc_id, and only its features reach the
-    driver.  Rows without text or lang are left out.  None if no row is left."""
+    The sample is chosen by a hash of doc_id, and only its trigram features
+    reach the driver, without those that are 0.  Rows without text or lang are
+    left out.  None if no row is left."""
     rows = labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return None
+    per_language = max(1, min(per_language, most // len(sizes)))
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1_000_000))
     chosen = F.lit(False)
     for lang, size in sizes.items():
@@ -143,13 +146,18 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> Languag
         for batch in batches:
             for first in range(0, len(batch), _ROWS):
                 part = batch.slice(first, _ROWS)
-                features = [x.tobytes() for x in text_features(part.column(0))]
-                yield pa.RecordBatch.from_arrays([part.column(1), pa.array(features, pa.binary())], ["lang", "features"])
+                features = text_features(part.column(0))
+                present = [np.flatnonzero(x) for x in features]
+                places = pa.array([at.astype(np.uint16).tobytes() for at in present], pa.binary())
+                values = pa.array([x[at].tobytes() for x, at in zip(features, present, strict=True)], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column(1), places, values], ["lang", "places", "features"])
 
-    sample = rows.where(chosen).select("text", "lang").mapInArrow(describe, "lang string, features binary").toArrow()
+    sample = rows.where(chosen).select("text", "lang").mapInArrow(describe, "lang string, places binary, features binary").toArrow()
     if not len(sample):
         return None
-    features = np.frombuffer(b"".join(sample["features"].to_pylist()), dtype=np.float32).reshape(-1, _BUCKETS)
+    features = np.zeros((len(sample), _BUCKETS), dtype=np.float32)
+    for row, places, values in zip(features, sample["places"], sample["features"], strict=True):
+        row[np.frombuffer(places.as_py(), np.uint16)] = np.frombuffer(values.as_py(), np.float32)
     return LanguageModel.fit(features, np.array(sample["lang"].to_pylist()))
 
 

@@ -174,18 +174,38 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     return _sides(pairs, sketches, "registers", "n_shingles").mapInArrow(rule_out, pairs.schema)
 
 
+def _in_blocks(rows: DataFrame) -> DataFrame:
+    """The rows that each pair (i, j) of a band's blocks needs, strays as ``left``.
+
+    Strays have blocks of their own.  A text goes once to each of these, and a
+    stray also to each block of texts."""
+
+    def block(members: str) -> Column:
+        return F.pmod(F.xxhash64("doc_id"), F.ceil(F.col(members) / BLOCK)).cast("int")
+
+    def every(members: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.ceil(F.col(members) / BLOCK).cast("int") - 1))
+
+    columns = [c for c in rows.columns if c not in ("stray", "strays", "texts")]
+    rights = rows.select(*columns, every("strays").alias("i"), block("texts").alias("j"), F.lit(False).alias("left"))
+    lefts = rows.where("stray").select(*columns, block("strays").alias("i"), every("texts").alias("j"), F.lit(True).alias("left"))
+    return rights.unionByName(lefts)
+
+
 def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
     """Links between different groups within large bands.
 
     ``rows`` has band, doc_id, group, stray (not of the band's main group),
-    texts (of the band), n_shingles, registers and text.  Every two blocks of a
-    band are compared on their own, and each pair in the first band it shares.
+    texts and strays (numbers of the band), n_shingles, registers and text.
+    Each block of strays is held against each block of texts on its own, and
+    each pair is compared in the first band it shares.
     A link joins its two groups at once, so a comparison of n texts finds fewer
     than n links."""
 
     def hold(key: tuple, part: pa.Table) -> pa.Table:
         ids, group, size = (part[c].to_numpy().copy() for c in ("doc_id", "group", "n_shingles"))
-        left, right = (np.flatnonzero(part[c].to_numpy()) for c in ("left", "right"))
+        stray = part["left"].to_numpy()
+        left, right = np.flatnonzero(stray), np.flatnonzero(~stray)
         registers = np.frombuffer(b"".join(part["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         bands = band_hashes(registers)
         sets = shingle_sets(part["text"].combine_chunks())
@@ -208,21 +228,7 @@ def _linked_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
         a, b = ids[np.array(found, dtype=np.int64).reshape(-1, 2)].T
         return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
-    blocks = F.ceil(F.col("texts") / BLOCK).cast("int")
-    every = F.sequence(F.lit(0), blocks - 1)
-    rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
-
-    def cell(i: Column, j: Column, left: bool, right: Column) -> Column:
-        return F.struct(i.alias("i"), j.alias("j"), F.lit(left).alias("left"), right.alias("right"))
-
-    # Block i's strays are held against all of block j; a stray's own cell has it once, for both sides.
-    own = F.col("own")
-    rights = F.transform(every, lambda i: cell(i, own, False, F.lit(True)))
-    lefts = F.transform(every, lambda j: cell(own, j, True, j == own))
-    cells = F.when(F.col("stray"), F.concat(lefts, F.filter(rights, lambda x: x["i"] != own))).otherwise(rights)
-    columns = ["band", "doc_id", "group", "n_shingles", "registers", "text"]
-    sent = rows.select(*columns, F.explode(cells).alias("cell")).select(*columns, "cell.*")
-    return sent.groupBy("band", "i", "j").applyInArrow(hold, "a long, b long")
+    return _in_blocks(rows).groupBy("band", "i", "j").applyInArrow(hold, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -254,12 +260,13 @@ def _mixed_members(members: DataFrame, groups: DataFrame) -> DataFrame:
         grouped.groupBy("band", "group")
         .count()
         .groupBy("band")
-        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("texts"))
+        .agg(F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("groups"), F.sum("count").alias("texts"), F.max("count").alias("most"))
         .where("groups > 1")
+        .select("band", "main", "texts", (F.col("texts") - F.col("most")).alias("strays"))
     )
     mixed = grouped.join(stored(mixed, "mixed_bands"), "band")
     return stored(
-        mixed.select("band", "doc_id", "group", "texts", (F.col("group") != F.col("main")).alias("stray")), "mixed_members"
+        mixed.select("band", "doc_id", "group", "texts", "strays", (F.col("group") != F.col("main")).alias("stray")), "mixed_members"
     )
 
 
