@@ -16,7 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from tillroll.llm.exact_duplicates import CountingQuotientFilter, exact_duplicates
+from tillroll.llm.exact_duplicates import CountingQuotientFilter, exact_duplicates, repeated_fingerprints
 from tillroll.llm.language import fit_language_model, predict_language
 from tillroll.llm.mixing import mix_sources, poisson_steps
 from tillroll.llm.near_duplicates import BLOCK, _in_blocks, near_duplicates, overlap, shingle_sets, sketch
@@ -72,13 +72,30 @@ def test_words_are_split_and_lowered_like_bytes():
     assert len(set(names.values())) == len(names)
 
 
-def test_quotient_filters_merge_without_loss():
+@pytest.mark.parametrize("bits, values, rows", [(8, 256, 400), (12, 50, 3000), (20, 1 << 20, 5000), (40, 1 << 40, 2000), (3, 8, 5000), (9, 1, 1)])
+def test_quotient_filters_merge_without_loss(bits, values, rows):
     draw = np.random.default_rng(3)
-    parts = [draw.integers(0, 50, 200).astype(np.uint64) << np.uint64(30) for _ in range(3)]
-    merged = CountingQuotientFilter.merge(
-        [CountingQuotientFilter.from_bytes(*CountingQuotientFilter.build(p).to_bytes()) for p in parts]
-    )
-    assert dict(zip(merged.fingerprints().tolist(), merged.counts.tolist(), strict=True)) == Counter(np.concatenate(parts).tolist())
+    parts = [(draw.integers(0, values, rows // k) // k).astype(np.uint64) for k in (1, 1, 2, 3) if rows // k]
+    filters = [CountingQuotientFilter.build(p, bits) for p in parts]
+    for one, part in zip(filters, parts, strict=True):
+        assert dict(zip(*(x.tolist() for x in one.entries()), strict=True)) == Counter(part.tolist())
+    merged = CountingQuotientFilter.merge([CountingQuotientFilter.from_bytes(bits, *f.to_bytes()) for f in filters])
+    found, counts = merged.entries()
+    assert found.tolist() == sorted(found.tolist())
+    assert dict(zip(found.tolist(), counts.tolist(), strict=True)) == Counter(np.concatenate(parts).tolist())
+
+
+def test_quotient_filters_are_smaller_than_fingerprints():
+    for size in (60_000, 90_000, 117_000, 118_000):  # from full tables to half empty ones
+        values = np.random.default_rng(4).integers(0, 1 << 34, size).astype(np.uint64)
+        assert sum(map(len, CountingQuotientFilter.build(values, 34).to_bytes()[1:])) < values.nbytes
+
+
+def test_repeated_fingerprints_over_many_ranges(spark):
+    values = np.random.default_rng(5).integers(0, 1 << 13, 6000).tolist()
+    df = spark.createDataFrame([(v,) for v in values], "fingerprint long")
+    found = sorted(r[0] for r in repeated_fingerprints(df, 13, range_size=500).collect())
+    assert found == sorted(v for v, n in Counter(values).items() if n > 1)
 
 
 def test_exact_duplicates(spark):
