@@ -307,6 +307,26 @@ def test_unknown_identifiers_run_over_spaces(spark):
     assert values == [["0555 0109 22"], ["030 1234567"], ["AB-5550"], ["5550109"]]
 
 
+def test_words_on_both_sides_give_identifiers_away(spark):
+    # All identifiers are made up.
+    numbers = [f"+1 (555) 010-{i:04d}" for i in range(20)]
+    texts = [f"call {n} today" for n in numbers] + [f"{n} (mobile)" for n in numbers]
+    texts += ["call me", "no today"] * 20  # neither word alone is trusted
+    texts += ["call 0555/0109 today", "call 0555/0110 then", "0555/0111 (mobile)", "call 030 1234567 today"]
+    found = results(find_personal_data(frame(spark, texts)), "context_spans")
+    assert {i: [s["value"] for s in spans] for i, (spans,) in found.items() if spans} == {
+        80: ["0555/0109"], 82: ["0555/0111"], 83: ["030 1234567"]
+    }
+
+
+def test_texts_with_very_many_identifiers(spark):
+    # All identifiers are made up.
+    count = 10_000
+    text = " ".join(f"u{i}@a.example id{i:06d}" for i in range(count))
+    row = find_personal_data(frame(spark, [text])).select("format_spans.start", "format_spans.end").collect()[0]
+    assert list(zip(row["start"], row["end"], strict=True)) == [m.span() for m in re.finditer(r"u\d+@a\.example", text)]
+
+
 def linked(spark, rows):
     """Per last message: ids of the turns (their text if nobody wrote them)."""
     messages = spark.createDataFrame(rows, "message_id string, role string, text string")
