@@ -16,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.schema import REGISTER_FEED_SCHEMA
+from tillroll.sources.lines import read_text_lines
 from tillroll.streaming import feed, files
 from tillroll.streaming.common import newest_rows
 
@@ -148,6 +149,25 @@ def test_incremental_file_ingest_restart(spark, tmp_path):
     assert [(r["source"], r["line_no"], r["n_fields"]) for r in spark.read.parquet(rej).collect()] == [("s1/201401.csv", 2, 1)]
 
 
+def test_file_lines_are_numbered_over_splits_without_moving_them(spark, tmp_path):
+    # Made-up lines of three files, one of them read in many splits.
+    sizes = {"a.csv": 3000, "b.csv": 1, "c.csv": 40}
+    for name, n in sizes.items():
+        (tmp_path / name).write_text("".join(f"{i}\n" for i in range(1, n + 1)), encoding="utf-8")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        lines = read_text_lines(spark, str(tmp_path)).persist()
+        assert lines.where("source = 'a.csv'").select("_block").distinct().count() > 5
+        numbered = files.number_file_lines(lines)
+        assert numbered.where("line_no = CAST(value AS BIGINT)").count() == numbered.count() == sum(sizes.values())
+        plan = numbered._jdf.queryExecution().executedPlan().toString()
+        assert "row_number" not in plan and "SortMergeJoin" not in plan
+        lines.unpersist()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_watermarked_windows_close_behind_latest_sale(spark, tmp_path, feed_dir):
     finish(spark, feed_dir)
     out = feed.run_watermarked_hourly_sales(spark, feed_dir, str(tmp_path / "w"), str(tmp_path / "c"), 1)
