@@ -18,7 +18,7 @@ from tillroll.llm.language import UNDETERMINED, fit_language_model, has_letters,
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.pieces import encode_and_decode
-from tillroll.session import stored
+from tillroll.session import stored, stored_alone
 from tillroll.sources.pos import read_table
 
 
@@ -61,8 +61,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     else:
         found = docs.join(shared.withColumn("is_shared", F.lit(True)), own, "left")
         keyed = found.withColumn("row_key", F.when(F.col("is_shared"), F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id")))
-    decisions = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    dropped = stored(decisions.where(~F.col("kept")).select(F.col("doc_id").alias("row_key")).distinct(), "dropped_documents")
+
+    def dropped_keys() -> DataFrame:
+        decisions = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+        return decisions.where(~F.col("kept")).select(F.col("doc_id").alias("row_key")).distinct()
+
+    dropped = stored_alone(dropped_keys, "dropped_documents")
     return keyed.join(dropped, "row_key", "left_anti").select(docs.columns)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.test_corpus import DOCS, made_up_text
+from tillroll import session
 
 
 def ids(df) -> list:
@@ -50,6 +51,15 @@ def test_one_document_of_similar_texts_stays(spark):
     assert ids(corpus_pipeline.drop_near_duplicates(spark, alone, "")) == [1, 3, 8]
 
 
+def test_similar_texts_leave_only_the_decisions_on_disk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "checkpoint_root", lambda spark: str(tmp_path))
+    text = made_up_text(3, 100)
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, [(1, text), (2, text + " end"), (3, "few words")]), "")
+    left = {path.parent.name for path in tmp_path.glob("tillroll/*/*")}
+    assert left == {"shared_ids", "dropped_documents"}
+    assert ids(kept) == [1, 3]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_stages_take_empty_tables(spark, name, stage):
     assert stage(spark, spark.createDataFrame([], DOCS), "").count() == 0
